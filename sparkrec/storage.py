@@ -7,18 +7,26 @@ that survive executor loss, which in-memory checkpoints would not.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder of the session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder of the session (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a folder every executor can reach. A
+    local session without the setting gets a fresh folder of its own, since
+    there the driver's disk is the only disk.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="sparkrec-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -28,7 +36,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+    """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
+
+    Jobs read their inputs through here, so it also applies the session
+    settings they rely on (UTC session time, ANSI semantics).
+    """
+    from sparkrec.session import configure
+
+    configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
