@@ -51,21 +51,14 @@ def parse_integer(c: str | Column) -> Column:
 def parse_event_time(c: str | Column) -> Column:
     """timestamp_ntz from one of the three accepted layouts, judged per row.
 
-    The value must name a real calendar time, so '2026-02-30 10:00:00' is NULL.
+    The value must name a real calendar time, so '2026-02-30 10:00:00' is
+    NULL; the layout check comes first, so the parser never sees other text.
     """
     c = col_of(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, EVENT_TIME_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("int")).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second.cast("decimal(8,6)")
-    )
-    return F.when(c.rlike(EVENT_TIME_PATTERN) & (second < 60), ts)
+    with_time = F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+    date_only = F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))
+    parsed = F.when(F.length(c) == 10, date_only).otherwise(with_time)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), parsed).cast("timestamp_ntz")
 
 
 def number_from(dtype: DataType, c: str | Column) -> Column:

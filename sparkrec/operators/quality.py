@@ -54,7 +54,7 @@ def _normalized(df: DataFrame, name: str, csv: bool) -> Column:
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
 
 def _common_aggs(df: DataFrame, csv: bool, required: list[str]) -> tuple[list[Column], list[str]]:

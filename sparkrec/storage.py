@@ -44,7 +44,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from sparkrec.session import configure
 
     configure(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return spread_small_scan(spark.read.parquet(path), path)
+
+
+# A scan below this size is left as it is even when it arrives in one split.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_small_scan(df: DataFrame, path: str) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A table stored as one large row group is read by one task, and every
+    narrow step after it would run in that task. Large inputs arrive in many
+    splits and are left alone, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or content_size(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
+
+
+def content_size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
