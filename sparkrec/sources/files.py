@@ -18,6 +18,8 @@ from sparkrec.schemas import FEATURE_TABLE, INTERACTION_COLUMNS, ORDER_COLUMN, P
 # RFC 4180 quoting: a quote inside a quoted value is doubled.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
 LATIN_1 = "ISO-8859-1"
+# The CSV writer trims values unless told otherwise; landed text must stay exact.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_interactions_csv(spark: SparkSession, path: str, columns: list[str] = INTERACTION_COLUMNS) -> DataFrame:
@@ -35,7 +37,7 @@ def read_interactions_csv(spark: SparkSession, path: str, columns: list[str] = I
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", encoding: str = "UTF-8") -> None:
     (
         df.write.mode("overwrite")
-        .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"', escape='"')
+        .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"', escape='"', **KEEP_SPACES)
         .csv(path)
     )
 

@@ -36,7 +36,7 @@ def sink_date_partitioned(df: DataFrame, root: str, source: str, ingested_at: da
     try:
         writer = out.write.mode("overwrite").partitionBy("source", "ingest_date").format(fmt)
         if fmt == "csv":
-            writer = writer.options(header="true", quote='"', escape='"')
+            writer = writer.options(header="true", quote='"', escape='"', **files.KEEP_SPACES)
         writer.save(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
