@@ -5,8 +5,6 @@ These are the numbers behind the preparation stage's charts, kept as tables.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,22 +34,26 @@ def feature_correlation(prepared: DataFrame, features: list[str] = CORRELATION_F
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
     NULL with fewer than two such rows or a constant column on them. One
-    aggregation pass computes all pairs.
+    aggregation pass computes each unordered pair once, so the matrix is
+    exactly symmetric; the diagonal is 1.0 unless NULL.
     """
     aggs = []
-    for i, (x, y) in enumerate(product(features, features)):
+    pairs = [(x, y) for i, x in enumerate(features) for y in features[i:]]
+    for n, (x, y) in enumerate(pairs):
         both = F.col(x).isNotNull() & F.col(y).isNotNull()
         xv = F.when(both, F.col(x).cast("double"))
         yv = F.when(both, F.col(y).cast("double"))
-        cov = F.covar_pop(xv, yv)
         sx, sy = F.stddev_pop(xv), F.stddev_pop(yv)
-        corr = F.when((F.count(xv) >= 2) & (sx > 0) & (sy > 0), cov / (sx * sy))
-        aggs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), corr.alias("corr")).alias(f"c{i}"))
+        valid = (F.count(xv) >= 2) & (sx > 0) & (sy > 0)
+        value = F.lit(1.0) if x == y else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.covar_pop(xv, yv) / (sx * sy)))
+        aggs.append(F.when(valid, value).alias(f"c{n}"))
     wide = prepared.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(aggs))])).alias("c")).select(
-        "c.x", "c.y", F.when(F.col("c.x") == F.col("c.y"), F.when(F.col("c.corr").isNotNull(), F.lit(1.0))).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c.corr")))).alias("corr")
-    )
+    entries = []
+    for n, (x, y) in enumerate(pairs):
+        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"c{n}").alias("corr")))
+        if x != y:
+            entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), F.col(f"c{n}").alias("corr")))
+    return wide.select(F.explode(F.array(*entries)).alias("c")).select("c.x", "c.y", "c.corr")
 
 
 def interaction_crosstab(prepared: DataFrame) -> DataFrame:
