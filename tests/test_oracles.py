@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns exactly what the SQL states, on the given tables."""
+"""Each job that has DuckDB SQL returns exactly what the SQL states, on the given tables."""
 
 import pytest
 
