@@ -81,15 +81,64 @@ def fill_defaults(df: DataFrame, default_category: str = UNKNOWN_CATEGORY) -> Da
 def median_values(df: DataFrame, columns=("price", "popularity_score"), approximate: bool = False) -> DataFrame:
     """One row with the median of each column over its non-null values.
 
-    Exact medians interpolate between the two middle values. ``approximate``
-    switches to ``percentile_approx`` (relative rank error 1e-4) for inputs
-    whose distinct values are too many for the exact aggregate.
+    Exact medians are the mean of the two middle values (see
+    :func:`exact_medians`). ``approximate`` switches to ``percentile_approx``
+    (rank error at most 1e-4 of the count), a single pass.
     """
     if approximate:
         aggs = [F.percentile_approx(F.col(c), 0.5, 10000).cast("double").alias(f"{c}_median") for c in columns]
-    else:
-        aggs = [F.median(F.col(c)).cast("double").alias(f"{c}_median") for c in columns]
-    return df.agg(*aggs)
+        return df.agg(*aggs)
+    return exact_medians(df, columns)
+
+
+def exact_medians(df: DataFrame, columns=("price", "popularity_score"), band: float = 0.001, accuracy: int = 10000) -> DataFrame:
+    """Exact medians without gathering every distinct value into one task.
+
+    A first pass finds the count and approximate quantiles just below and
+    above the middle; a second counts the rows below that band and the
+    values inside it. The band holds about ``2 * band`` of the rows, so only
+    its value counts are ordered to pick the two middle values. When the
+    band misses the middle (possible only for very small inputs) the column
+    falls back to Spark's exact ``median``.
+    """
+    spark = df.sparkSession
+    first = df.agg(*[
+        agg for c in columns for agg in (
+            F.count(c).alias(f"{c}__n"),
+            F.percentile_approx(F.col(c).cast("double"), [0.5 - band, 0.5 + band], accuracy).alias(f"{c}__band"),
+        )
+    ]).first()
+    bands = {}
+    for c in columns:
+        n = first[f"{c}__n"]
+        if n:
+            lo, hi = first[f"{c}__band"]
+            bands[c] = (n, lo, hi)
+    edges = df.agg(*[
+        agg for c, (_, lo, hi) in bands.items() for agg in (
+            F.count_if(F.col(c) < lo).alias(f"{c}__below"),
+            F.count_if(F.col(c) <= hi).alias(f"{c}__upto"),
+        )
+    ]).first() if bands else None
+    values = []
+    for c in columns:
+        if c not in bands:
+            values.append(None)
+            continue
+        n, lo, hi = bands[c]
+        p1, p2 = (n - 1) // 2, n // 2
+        below, upto = edges[f"{c}__below"], edges[f"{c}__upto"]
+        if below <= p1 and p2 < upto:
+            counts = df.filter(F.col(c).between(lo, hi)).groupBy(F.col(c).cast("double").alias("v")).count()
+            cum = counts.withColumn(
+                "cum", F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
+            )
+            a, b = cum.agg(F.min(F.when(F.col("cum") > p1, F.col("v"))), F.min(F.when(F.col("cum") > p2, F.col("v")))).first()
+            values.append((a + b) / 2.0)
+        else:
+            values.append(df.agg(F.median(F.col(c)).cast("double")).first()[0])
+    schema = ", ".join(f"{c}_median double" for c in columns)
+    return spark.createDataFrame([tuple(values)], schema)
 
 
 def impute_median(df: DataFrame, columns=("price", "popularity_score"), approximate: bool = False) -> DataFrame:
