@@ -309,3 +309,9 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     from sparkrec.plans.pipeline import run_pipeline
 
     return run_pipeline(spark, data_dir, new_run_folder(spark, "end_to_end"), run_id=1, ingested_at=BATCH_TIME, gate=True)
+
+
+def catalog_stream_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls the catalog stream could not land, one row per snapshot with the reason."""
+    root = _run_stream(spark, data_dir, "catalog_stream_failures")
+    return catalog_stream.failed_snapshots(spark, root)

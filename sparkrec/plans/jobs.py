@@ -10,7 +10,7 @@ result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.operators import features as feat
@@ -341,3 +341,23 @@ def model_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     data, run = _train(spark, data_dir, "model_run_record")
     _, _, record = train_model(spark, data, run)
     return record
+
+
+def nmf_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss after every NMF iteration of a fit, with its relative decrease."""
+    data, run = _train(spark, data_dir, "nmf_loss_history")
+    fit_model(data, run)
+    losses = spark.read.parquet(f"{run}/model/losses")
+    previous = F.lag("loss").over(Window.orderBy("iteration"))
+    return losses.select("iteration", "loss", ((previous - F.col("loss")) / previous).alias("relative_decrease"))
+
+
+def nmf_recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer ``rec_requests`` with the fitted NMF factors and the seen train matrix."""
+    from sparkrec.plans import model_store
+
+    data, run = _train(spark, data_dir, "nmf_recommend_for_user")
+    result = fit_model(data, run)
+    model_store.save_model(result.user_factors, result.item_factors, data.matrix, f"{run}/model_tables")
+    users, items, seen = model_store.load_model(spark, f"{run}/model_tables")
+    return rec.recommend_for_requests(read_table(spark, data_dir, "rec_requests"), users, items, seen)
