@@ -96,3 +96,15 @@ def test_fetch_pages_and_retries(spark, tmp_path):
     with pytest.raises(rest.FetchError):
         rest.fetch_text(f"file://{tmp_path}/missing.json", sleep=waits.append)
     assert waits == [2.0, 4.0]
+
+
+def test_catalog_pages_source(spark, tmp_path):
+    pages = []
+    for n in range(3):
+        page = tmp_path / f"p{n}.json"
+        page.write_text(f'{{"products": [], "skip": {n}}}', encoding="utf-8")
+        pages.append(f"file://{page}")
+    got = rest.read_catalog_pages(spark, urls=pages)
+    assert got.rdd.getNumPartitions() == 3
+    assert sorted((r.url, r.payload) for r in got.collect()) == sorted((u, open(u[7:], encoding="utf-8").read()) for u in pages)
+    assert rest.page_urls("http://h/products", 2, 50) == ["http://h/products?limit=50&skip=0", "http://h/products?limit=50&skip=50"]
