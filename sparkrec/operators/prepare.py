@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sparkrec.functions.values import (
     event_time_from,
@@ -153,12 +154,27 @@ def impute_median(df: DataFrame, columns=("price", "popularity_score"), approxim
 def category_codes(df: DataFrame, column: str = "category") -> DataFrame:
     """Zero-based code per distinct category in binary (code point) order.
 
-    The dictionary holds one row per category, so its single ordered window is small.
+    The distinct values are range-partitioned, so each task ranks one sorted
+    slice; a slice's offset is the number of values in the slices before it.
+    No task ever holds the whole dictionary.
     """
-    return (
-        df.select(column)
-        .distinct()
-        .withColumn("category_code", (F.dense_rank().over(Window.orderBy(F.col(column))) - 1).cast("int"))
+    spark = df.sparkSession
+    distinct = df.select(column).distinct()
+    slices = max(1, spark.sparkContext.defaultParallelism)
+    ranged = (
+        distinct.repartitionByRange(slices, F.col(column))
+        .withColumn("_slice", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(column)) - 1)
+    sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_slice",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    # One row per slice, so the offsets are as many rows as the session has cores.
+    return local.join(F.broadcast(offsets), on="_slice").select(
+        column, (F.col("_offset") + F.col("_pos")).cast("int").alias("category_code")
     )
 
 
