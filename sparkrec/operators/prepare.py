@@ -92,41 +92,51 @@ def median_values(df: DataFrame, columns=("price", "popularity_score"), approxim
     return exact_medians(df, columns)
 
 
-def exact_medians(df: DataFrame, columns=("price", "popularity_score"), band: float = 0.001, accuracy: int = 10000) -> DataFrame:
-    """Exact medians without gathering every distinct value into one task.
-
-    A first pass finds the count and approximate quantiles just below and
-    above the middle; a second counts the rows below that band and the
-    values inside it. The band holds about ``2 * band`` of the rows, so only
-    its value counts are ordered to pick the two middle values. When the
-    band misses the middle (possible only for very small inputs) the column
-    falls back to Spark's exact ``median``.
+# Up to this many distinct values, Spark's exact median (a count per distinct value) is used directly.
+EXACT_MEDIAN_DISTINCT_LIMIT = 1_000_000
+
+
+def exact_medians(
+    df: DataFrame,
+    columns=("price", "popularity_score"),
+    band: float = 0.001,
+    accuracy: int = 10000,
+    distinct_limit: int = EXACT_MEDIAN_DISTINCT_LIMIT,
+) -> DataFrame:
+    """Exact medians without gathering an unbounded set of distinct values into one task.
+
+    A first pass finds each column's count, approximate distinct count and
+    approximate quantiles just below and above the middle. A column with few
+    distinct values takes Spark's exact ``median``, whose buffer holds one
+    count per distinct value. Otherwise a second pass counts the rows below
+    the band and the values inside it; the band holds about ``2 * band`` of
+    the rows, and only its value counts are ordered to pick the two middle
+    values. When the band misses the middle (possible only for very small
+    inputs) the column falls back to the exact ``median`` too.
     """
     spark = df.sparkSession
     first = df.agg(*[
         agg for c in columns for agg in (
             F.count(c).alias(f"{c}__n"),
+            F.approx_count_distinct(c).alias(f"{c}__distinct"),
             F.percentile_approx(F.col(c).cast("double"), [0.5 - band, 0.5 + band], accuracy).alias(f"{c}__band"),
         )
     ]).first()
+    small = [c for c in columns if first[f"{c}__n"] and first[f"{c}__distinct"] <= distinct_limit]
     bands = {}
     for c in columns:
         n = first[f"{c}__n"]
-        if n:
+        if n and c not in small:
             lo, hi = first[f"{c}__band"]
             bands[c] = (n, lo, hi)
+    values = {c: None for c in columns}
     edges = df.agg(*[
         agg for c, (_, lo, hi) in bands.items() for agg in (
             F.count_if(F.col(c) < lo).alias(f"{c}__below"),
             F.count_if(F.col(c) <= hi).alias(f"{c}__upto"),
         )
     ]).first() if bands else None
-    values = []
-    for c in columns:
-        if c not in bands:
-            values.append(None)
-            continue
-        n, lo, hi = bands[c]
+    for c, (n, lo, hi) in bands.items():
         p1, p2 = (n - 1) // 2, n // 2
         below, upto = edges[f"{c}__below"], edges[f"{c}__upto"]
         if below <= p1 and p2 < upto:
@@ -135,11 +145,14 @@ def exact_medians(df: DataFrame, columns=("price", "popularity_score"), band: fl
                 "cum", F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
             )
             a, b = cum.agg(F.min(F.when(F.col("cum") > p1, F.col("v"))), F.min(F.when(F.col("cum") > p2, F.col("v")))).first()
-            values.append((a + b) / 2.0)
+            values[c] = (a + b) / 2.0
         else:
-            values.append(df.agg(F.median(F.col(c)).cast("double")).first()[0])
+            small.append(c)
+    if small:
+        row = df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c in small]).first()
+        values.update({c: row[c] for c in small})
     schema = ", ".join(f"{c}_median double" for c in columns)
-    return spark.createDataFrame([tuple(values)], schema)
+    return spark.createDataFrame([tuple(values[c] for c in columns)], schema)
 
 
 def impute_median(df: DataFrame, columns=("price", "popularity_score"), approximate: bool = False) -> DataFrame:
