@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.schemas import FEATURE_TABLE
+from sparkrec.storage import literal_rows
 
 USER_FEATURES = ["user_id", "user_activity_frequency", "user_avg_rating"]
 ITEM_FEATURES = ["product_id", "item_avg_rating", "item_popularity"]
@@ -101,7 +102,7 @@ def sink_feature_tables(features: DataFrame, root: str) -> DataFrame:
     repeated = [r.table_name for r in rows if r.key_unique is False]
     if repeated:
         raise ValueError(f"feature table key repeats in: {', '.join(repeated)}")
-    return spark.createDataFrame(rows, "table_name string, rows bigint, key_unique boolean")
+    return literal_rows(spark, rows, "table_name string, rows bigint, key_unique boolean")
 
 
 def table_row_counts(root: str, spark) -> DataFrame:

@@ -26,7 +26,7 @@ from sparkrec.functions.values import (
     is_missing_text,
     number_from,
 )
-from sparkrec.storage import write_and_reload
+from sparkrec.storage import literal_rows, write_and_reload
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -152,7 +152,7 @@ def exact_medians(
         row = df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c in small]).first()
         values.update({c: row[c] for c in small})
     schema = ", ".join(f"{c}_median double" for c in columns)
-    return spark.createDataFrame([tuple(values[c] for c in columns)], schema)
+    return literal_rows(spark, [tuple(values[c] for c in columns)], schema)
 
 
 def impute_median(df: DataFrame, columns=("price", "popularity_score"), approximate: bool = False) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrec.storage import literal_rows
+
 HISTOGRAM_EDGES = [1.0, 2.0, 3.0, 4.0, 5.0]
 CORRELATION_FEATURES = ["rating", "price_scaled", "popularity_scaled", "category_code"]
 
@@ -16,7 +18,7 @@ def rating_histogram(prepared: DataFrame, edges: list[float] = HISTOGRAM_EDGES)
     """Counts per bin ``[e_i, e_i+1)``, the last bin closed; values outside the edges are ignored."""
     spark = prepared.sparkSession
     n = len(edges) - 1
-    bins = spark.createDataFrame(
+    bins = literal_rows(spark, 
         [(i + 1, float(edges[i]), float(edges[i + 1])) for i in range(n)], "bin int, lower double, upper double"
     )
     r = F.col("rating")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrec.schemas import FEATURE_COLUMNS, FEATURE_DEFINITIONS, FEATURE_TABLE
-from sparkrec.storage import path_exists
+from sparkrec.storage import literal_rows, path_exists
 
 LIVE_ALIASES = ["", "latest"]
 REGISTRY_SCHEMA = (
@@ -71,7 +71,7 @@ class FeatureStore:
         path = self.version_path(version)
         features.select("row_seq", *FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        row = self.spark.createDataFrame(
+        row = literal_rows(self.spark, 
             [(version, saved_at, rows, list(FEATURE_COLUMNS), self.live_path, path)], REGISTRY_SCHEMA
         )
         row.write.mode("append").parquet(self.registry_path)
@@ -81,7 +81,7 @@ class FeatureStore:
 
     def registry(self) -> DataFrame:
         if not path_exists(self.spark, self.registry_path):
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+            return literal_rows(self.spark, [], REGISTRY_SCHEMA)
         return self.spark.read.parquet(self.registry_path)
 
     def read(self, version: str | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def feature_versions(registry: DataFrame) -> DataFrame:
 def feature_catalog(registry: DataFrame) -> DataFrame:
     """Each feature column named in the registry: its source, transformation and version count."""
     spark = registry.sparkSession
-    definitions = spark.createDataFrame(
+    definitions = literal_rows(spark, 
         [(name, src, how) for name, (src, how) in FEATURE_DEFINITIONS.items()],
         "feature string, source string, transformation string",
     )

@@ -20,7 +20,7 @@ from sparkrec.operators import prepare as prep
 from sparkrec.operators import recommend as rec
 from sparkrec.operators import split
 from sparkrec.plans import stages
-from sparkrec.storage import new_run_folder, read_table, write_and_reload
+from sparkrec.storage import literal_rows, new_run_folder, read_table, write_and_reload
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def fit_model(data: stages.TrainData, run: str, max_iter: int = 500) -> nmf.NMFR
     result.user_factors = write_and_reload(result.user_factors, f"{run}/model/user_factors")
     result.item_factors = write_and_reload(result.item_factors, f"{run}/model/item_factors")
     spark = data.features.sparkSession
-    losses = spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(result.losses)], "iteration int, loss double")
+    losses = literal_rows(spark, [(i + 1, float(v)) for i, v in enumerate(result.losses)], "iteration int, loss double")
     losses.coalesce(1).write.mode("overwrite").parquet(f"{run}/model/losses")
     return result
 

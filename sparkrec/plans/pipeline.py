@@ -16,7 +16,7 @@ from sparkrec.operators import features as feat
 from sparkrec.operators import prepare as prep
 from sparkrec.operators import quality, versions
 from sparkrec.sources import files, landing
-from sparkrec.storage import read_table, write_and_reload
+from sparkrec.storage import literal_rows, read_table, write_and_reload
 
 STAGES = ["ingest", "validate", "prepare", "features", "snapshot", "train"]
 
@@ -89,7 +89,7 @@ def run_pipeline(
             report.append((name, position, "failed", None))
             state["error"] = f"{name}: {exc}"
             failed = True
-    return spark.createDataFrame(report, "stage string, position int, status string, rows bigint")
+    return literal_rows(spark, report, "stage string, position int, status string, rows bigint")
 
 
 def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators import catalog
 from sparkrec.sources import files
-from sparkrec.storage import path_exists
+from sparkrec.storage import literal_rows, path_exists
 
 MANIFEST_SCHEMA = "run_id bigint, ingested_at timestamp, source string, path string"
 INTERACTIONS_SOURCE = "ratings"
@@ -134,7 +134,7 @@ def ingest_batch(
             files.write_json_array(external, folder)
             landed.append((EXTERNAL_SOURCE, folder, files.read_products_json(spark, folder, external.schema).count()))
 
-    landed_df = spark.createDataFrame(landed, "source string, path string, rows bigint")
+    landed_df = literal_rows(spark, landed, "source string, path string, rows bigint")
     append_manifest(spark, f"{landing_root}/_manifest", run_id, ingested_at, landed_df)
     return landed_df.select(
         F.lit(run_id).cast("bigint").alias("run_id"),

@@ -11,6 +11,24 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def literal_rows(spark: SparkSession, rows, schema: str | StructType) -> DataFrame:
+    """A small table of driver-side values as a constant plan on one partition.
+
+    ``createDataFrame`` on a list ships the rows through Python workers; a
+    handful of summary rows (medians, report lines) needs no task at all, so
+    they are written as literals that Catalyst folds into a local relation.
+    """
+    struct = schema if isinstance(schema, StructType) else DataType.fromDDL(schema)
+    one = spark.range(0, 1, 1, 1)
+    rows = [tuple(r) for r in rows]
+    if not rows:
+        return one.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    items = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, struct.fields)]) for r in rows]
+    return one.select(F.inline(F.array(*items).cast(ArrayType(struct, False))))
 
 
 def work_root(spark: SparkSession) -> str:
