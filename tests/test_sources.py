@@ -108,3 +108,21 @@ def test_catalog_pages_source(spark, tmp_path):
     assert got.rdd.getNumPartitions() == 3
     assert sorted((r.url, r.payload) for r in got.collect()) == sorted((u, open(u[7:], encoding="utf-8").read()) for u in pages)
     assert rest.page_urls("http://h/products", 2, 50) == ["http://h/products?limit=50&skip=0", "http://h/products?limit=50&skip=50"]
+
+
+def test_literal_rows_equal_created_rows(spark):
+    from sparkrec.storage import literal_rows
+
+    schema = "name string, n bigint, flag boolean, tags array<string>, at timestamp, x double"
+    rows = [
+        ("a", 1, True, ["x", "y"], dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 1.5),
+        ("", None, None, [], None, None),
+        ("a", 1, True, ["x", "y"], dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 1.5),
+    ]
+    built = literal_rows(spark, rows, schema)
+    created = spark.createDataFrame(rows, schema)
+    assert built.schema == created.schema
+    assert built.collect() == created.collect()
+    assert built.rdd.getNumPartitions() == 1
+    empty = literal_rows(spark, [], schema)
+    assert empty.schema == created.schema and empty.count() == 0
