@@ -12,20 +12,15 @@ short for a triplet differ by length alone.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from sparkrec.llm.corpus import prepare_session, read_corpus
-from sparkrec.storage import new_run_folder, write_and_reload
+from sparkrec.llm.corpus import prepare_session
 
 BUCKETS = 256
 SECOND, THIRD = 5, 11  # distances of a triplet's later bytes from its first
@@ -89,79 +84,25 @@ def with_fingerprints(docs: DataFrame, text: str | Column = "text", name: str =
     return docs.withColumn(name, fingerprint_column(F.col(text) if isinstance(text, str) else text))
 
 
-COMPARED = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+def compare_edits(docs: DataFrame) -> DataFrame:
+    """How well fingerprints recognise edited texts and tell neighbours apart.
 
-
-def edited(text: str, following: str) -> str:
-    """The text with its last quarter replaced by as many characters from the start of the following text."""
-    tail = len(text) // 4
-    return text[: len(text) - tail] + following[:tail]
-
-
-def _compare(rows: list[tuple[int, str, str, str, str]]) -> pd.DataFrame:
-    """rows: id, text, its fingerprint, the next text, its fingerprint."""
-    out = pd.DataFrame(rows, columns=["doc_id", "text", "fingerprint", "next_text", "next_print"])
-    changed = [edited(a, b) for a, b in zip(out.text, out.next_text)]
-    out["n_chars"] = out.text.str.len().astype("int64")
-    out["edited_sha256"] = [hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in changed]
-    out["edited_fingerprint"] = [fingerprint(x) for x in changed]
-    out["near_edited"] = likeness_of(out.fingerprint, out.edited_fingerprint)
-    out["near_next"] = likeness_of(out.fingerprint, out.next_print)
-    return out[[x.split()[0] for x in COMPARED.split(", ")]]
-
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document with the next one of the same sorted slice.
-
-    The slice's first text goes out beside its row, for the slice before; its last
-    document is returned uncompared, since its successor lies in another slice.
+    ``docs`` has ``doc_id``, ``text``, ``edited_text`` (a changed version of the text)
+    and ``next_text`` (another document's text). The result has the likeness of the
+    text's fingerprint to those of both.
     """
-    part = TaskContext.get().partitionId()
-    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *((x, pa.string()) for x in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("slice", pa.int32()), ("first_text", pa.string()), ("last_text", pa.string())])
-    held: tuple[int, str, str] | None = None
-    first = None
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            now = (doc_id, text or "", fingerprint(text or ""))
-            if held is None:
-                first = now
-            else:
-                rows.append((*held, *now[1:]))
-            held = now
-        if rows:
-            yield pa.RecordBatch.from_pandas(_compare(rows).assign(slice=part, first_text=None, last_text=None), schema, preserve_index=False)
-    if held is not None and first is not None:
-        ends = {"doc_id": [first[0], held[0]], "fingerprint": [first[2], held[2]], "slice": [part, part], "first_text": [first[1], None], "last_text": [None, held[1]]}
-        yield pa.RecordBatch.from_arrays([pa.array(ends.get(f.name, [None, None]), f.type) for f in schema], schema=schema)
-
-
-def compare_with_edits(docs: DataFrame, work_path: str) -> DataFrame:
-    """Fingerprint every document, its edited text and its successor, and tell how alike they are.
-
-    The successor is the document with the next greater ``doc_id``, after the last
-    one the first. Documents are sorted by range, so each task sees neighbours
-    together; only the two documents at the ends of each range are joined again.
-    """
-    spark = prepare_session(docs.sparkSession)
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    compared = write_and_reload(ordered.mapInArrow(_compare_neighbours, COMPARED + ", slice int, first_text string, last_text string"), work_path)
-    inner = compared.filter("first_text IS NULL AND last_text IS NULL")
-    firsts = compared.filter("first_text IS NOT NULL").select(F.col("slice").alias("next_slice"), F.col("first_text").alias("next_text"), F.col("fingerprint").alias("next_print"))
-    lasts = compared.filter("last_text IS NOT NULL").select("slice", "doc_id", "last_text", "fingerprint")
-    # One number for each task of the sort.
-    slices = sorted(r.slice for r in lasts.select("slice").collect())
-    follows = spark.createDataFrame(list(zip(slices, slices[1:] + slices[:1])), "slice int, next_slice int")
-
-    def finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            yield _compare(list(rows[["doc_id", "last_text", "fingerprint", "next_text", "next_print"]].itertuples(index=False, name=None)))
-
-    joined = lasts.join(follows, "slice").join(firsts, "next_slice")
-    columns = [x.split()[0] for x in COMPARED.split(", ")]
-    return inner.select(columns).unionByName(joined.mapInPandas(finish, COMPARED))
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well fingerprints recognise each document after a quarter of it is replaced, and tell it from its successor."""
-    return compare_with_edits(read_corpus(spark, data_dir), new_run_folder(spark, "fingerprints"))
+    prepare_session(docs.sparkSession)
+    whole = docs.select("doc_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited_text", "next_text")))
+    prints = whole.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprint_column("text").alias("fingerprint"),
+        fingerprint_column("edited_text").alias("edited_fingerprint"),
+        fingerprint_column("next_text").alias("next_fingerprint"),
+    )
+    return prints.select(
+        *(c for c in prints.columns if c != "next_fingerprint"),
+        likeness_column("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness_column("fingerprint", "next_fingerprint").alias("near_next"),
+    )
