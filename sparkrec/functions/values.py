@@ -16,10 +16,10 @@ from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZTyp
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "null", "None"]
 
 # A decimal literal: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Accepted event-time layouts: 'YYYY-MM-DD HH:MM:SS', 'YYYY-MM-DDTHH:MM:SS' and 'YYYY-MM-DD'.
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def col_of(c: str | Column) -> Column:

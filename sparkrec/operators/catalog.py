@@ -13,10 +13,11 @@ API_ID_PREFIX = "api-"
 
 
 def normalize_ratings(ratings: DataFrame) -> DataFrame:
-    """Raw dump ratings as interactions: text ids, epoch seconds as wall-clock UTC time."""
+    """Raw dump ratings as interactions: text ids, epoch seconds as wall-clock UTC time; ``row_seq`` stays if given."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     user = F.col("user_id").cast("string")
     return ratings.select(
+        *(c for c in ratings.columns if c == "row_seq"),
         user.alias("user_id"),
         F.col("item_id").cast("string").alias("product_id"),
         F.col("rating").cast("double").alias("rating"),

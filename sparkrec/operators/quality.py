@@ -74,7 +74,8 @@ def _common_aggs(df: DataFrame, csv: bool, required: list[str]) -> tuple[list[Co
 def _required_missing_rows(df: DataFrame, name: str, csv: bool) -> Column:
     if name in df.columns:
         return _count_if(_missing(df, name, csv)).alias(f"missing_{name}_rows")
-    return F.lit(None).cast("bigint").alias(f"missing_{name}_rows")
+    # Without the column, every row lacks it.
+    return F.count(F.lit(1)).alias(f"missing_{name}_rows")
 
 
 def _issue_array(flags: list[tuple[str, Column]]) -> Column:

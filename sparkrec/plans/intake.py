@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkrec.operators import catalog, profile, quality, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
-from sparkrec.storage import new_run_folder, read_table
+from sparkrec.storage import new_run_folder, read_in_file_order, read_table
 from sparkrec.streaming import catalog_stream
 
 # Fixed clock of the batch jobs, so reruns land in the same partitions.
@@ -203,7 +203,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "ingest_batch")
     return landing.ingest_batch(
         spark, f"{run}/landing", run_id=1, ingested_at=BATCH_TIME,
-        rating_events=read_table(spark, data_dir, "rating_events"),
+        rating_events=read_in_file_order(spark, data_dir, "rating_events"),
         movie_items=read_table(spark, data_dir, "movie_items"),
         api_snapshots=read_table(spark, data_dir, "api_snapshots"),
     )

@@ -7,6 +7,7 @@ failed run can be inspected stage by stage.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from sparkrec.operators import features as feat
 from sparkrec.operators import prepare as prep
 from sparkrec.operators import quality, versions
 from sparkrec.sources import files, landing
-from sparkrec.storage import literal_rows, read_table, write_and_reload
+from sparkrec.storage import literal_rows, read_in_file_order, read_table, write_and_reload
+
+log = logging.getLogger(__name__)
 
 STAGES = ["ingest", "validate", "prepare", "features", "snapshot", "train"]
 
@@ -40,7 +43,7 @@ def run_pipeline(
             _exists(spark, data_dir, t) for t in ("rating_events", "movie_items")
         )
         kwargs = (
-            dict(rating_events=read_table(spark, data_dir, "rating_events"), movie_items=read_table(spark, data_dir, "movie_items"))
+            dict(rating_events=read_in_file_order(spark, data_dir, "rating_events"), movie_items=read_table(spark, data_dir, "movie_items"))
             if have_dump
             else dict(interactions=read_table(spark, data_dir, "interaction_log"), products=read_table(spark, data_dir, "product_catalog"))
         )
@@ -87,7 +90,9 @@ def run_pipeline(
             report.append((name, position, "ok", rows))
         except Exception as exc:  # any stage failure stops the run; later stages are skipped
             report.append((name, position, "failed", None))
-            state["error"] = f"{name}: {exc}"
+            log.exception("stage %s failed", name)
+            error = literal_rows(spark, [(name, position, f"{type(exc).__name__}: {exc}")], "stage string, position int, error string")
+            error.write.mode("append").parquet(f"{root}/stage_errors")
             failed = True
     return literal_rows(spark, report, "stage string, position int, status string, rows bigint")
 

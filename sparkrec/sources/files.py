@@ -20,6 +20,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
 LATIN_1 = "ISO-8859-1"
 # The CSV writer trims values unless told otherwise; landed text must stay exact.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Event times are landed in the layout that they are read back from.
+EVENT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def read_interactions_csv(spark: SparkSession, path: str, columns: list[str] = INTERACTION_COLUMNS) -> DataFrame:
@@ -37,7 +39,7 @@ def read_interactions_csv(spark: SparkSession, path: str, columns: list[str] = I
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", encoding: str = "UTF-8") -> None:
     (
         df.write.mode("overwrite")
-        .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"', escape='"', **KEEP_SPACES)
+        .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"', escape='"', **KEEP_SPACES, **EVENT_TIMES)
         .csv(path)
     )
 

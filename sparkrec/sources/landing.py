@@ -29,17 +29,11 @@ def utc_date(ts: datetime) -> str:
 
 def sink_date_partitioned(df: DataFrame, root: str, source: str, ingested_at: datetime, fmt: str = "parquet") -> str:
     """Write ``df`` under ``source`` and the UTC date of ``ingested_at``, replacing only that partition."""
-    spark = df.sparkSession
     out = df.withColumn("source", F.lit(source)).withColumn("ingest_date", F.lit(utc_date(ingested_at)).cast("date"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = out.write.mode("overwrite").partitionBy("source", "ingest_date").format(fmt)
-        if fmt == "csv":
-            writer = writer.options(header="true", quote='"', escape='"', **files.KEEP_SPACES)
-        writer.save(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "ingest_date").format(fmt)
+    if fmt == "csv":
+        writer = writer.options(header="true", quote='"', escape='"', **files.KEEP_SPACES, **files.EVENT_TIMES)
+    writer.save(root)
     return f"{root}/source={source}/ingest_date={utc_date(ingested_at)}"
 
 
@@ -87,7 +81,10 @@ def newest_usable_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def with_row_seq(df: DataFrame) -> DataFrame:
-    """Give each row a unique, stored file-order number, assigned once at landing."""
+    """Give each row a unique number, assigned once at landing.
+
+    Rows read by ``read_in_file_order`` have one already, which is their file order.
+    """
     if "row_seq" in df.columns:
         return df
     return df.select(F.monotonically_increasing_id().alias("row_seq"), "*")

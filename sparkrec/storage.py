@@ -66,6 +66,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_small_scan(spark.read.parquet(path), path)
 
 
+def read_in_file_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table like ``read_table`` with each row's place in the stored table as ``row_seq``.
+
+    Places count through the files in name order. They are taken from the files
+    themselves, so splitting or spreading the scan doesn't change them.
+    """
+    from sparkrec.session import configure
+
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    rows = configure(spark).read.parquet(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row for each file.
+    sizes = rows.groupBy("_file").agg(F.max("_row") + 1).orderBy("_file").collect()
+    starts, total = [], 0
+    for file, size in sizes:
+        starts.append((file, total))
+        total += size
+    placed = rows.join(literal_rows(spark, starts, "_file string, _start bigint"), "_file").withColumn("row_seq", F.col("_start") + F.col("_row"))
+    return spread_small_scan(placed.drop("_file", "_row", "_start"), path)
+
+
 # A scan below this size is left as it is even when it arrives in one split.
 SPREAD_MIN_BYTES = 1 << 20
 
