@@ -150,7 +150,8 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", nam
         encoder = encoder_for(shared.value)
         return texts.map(encoder.encode, na_action="ignore")
 
-    return docs.withColumn(name, encode(F.col(text)))
+    # Marked so that Spark encodes once, however often the column is used afterwards.
+    return docs.withColumn(name, encode.asNondeterministic()(F.col(text)))
 
 
 def decoded(spark: SparkSession, pieces: Column, vocabulary: Vocabulary) -> Column:
