@@ -145,8 +145,9 @@ def test_backoff_scores_equal_direct_ones(spark):
     pairs = [list(zip(w, w[1:])) for w in (WORD.findall(t or "") for t in texts)]
     both, first, last = (Counter(f(p) for d in pairs for p in d) for f in (lambda p: p, lambda p: p[0], lambda p: p[1]))
     rows = {r.doc_id: r.score for r in lm_scores.backoff_scores(documents(spark, texts)).collect()}
-    assert set(rows) == {0, 1, 4}
-    for i, score in rows.items():
+    assert len(rows) == len(texts) and {i for i, score in rows.items() if score is not None} == {0, 1, 4}
+    for i in (0, 1, 4):
+        score = rows[i]
         own = Counter(pairs[i])
         logs = [math.log((both[p] - own[p]) / first[p[0]]) if both[p] > own[p] else math.log(0.4 * last[p[1]] / both.total()) for p in pairs[i]]
         assert score == pytest.approx(sum(logs) / len(logs))
