@@ -9,7 +9,7 @@ is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.schemas import FEATURE_TABLE
@@ -112,3 +112,40 @@ def table_row_counts(root: str, spark) -> DataFrame:
         for name in ("user_features", "item_features", "interaction_features")
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _past_of(rows: DataFrame, key: str, count: str, mean: str) -> DataFrame:
+    """Count and mean rating of the rows of ``key`` before each of its event times.
+
+    Totals of whole days are added up first, then those of the times within a day,
+    so no window holds more than one day's times or one time's days of a hot key.
+    """
+    sums = ["_rows", "_rated", "_ratings"]
+    times = rows.filter("event_timestamp IS NOT NULL").groupBy(key, "event_timestamp", F.to_date("event_timestamp").alias("_day"))
+    times = times.agg(F.count(F.lit(1)).alias("_rows"), F.count("rating").alias("_rated"), F.sum("rating").alias("_ratings"))
+
+    def before(window):
+        return [F.coalesce(F.sum(c).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for c in sums]
+
+    days = times.groupBy(key, "_day").agg(*(F.sum(c).alias(c) for c in sums))
+    earlier_days = days.select(key, "_day", *(c.alias(f"{n}_days") for n, c in zip(sums, before(Window.partitionBy(key).orderBy("_day")))))
+    same_day = times.select(key, "_day", "event_timestamp", *(c.alias(n) for n, c in zip(sums, before(Window.partitionBy(key, "_day").orderBy("event_timestamp")))))
+    n_rows, rated, ratings = (F.col(c) + F.col(f"{c}_days") for c in sums)
+    return same_day.join(earlier_days, [key, "_day"]).select(
+        key, "event_timestamp", n_rows.alias(count), F.when(rated > 0, F.try_divide(ratings, rated)).alias(mean)
+    )
+
+
+def point_in_time_features(interactions: DataFrame) -> DataFrame:
+    """User and product features of each parsed interaction, taken over strictly earlier events only.
+
+    Events of the same second are not past. An event without a time has null
+    features and is in nobody's past.
+    """
+    rows = interactions.select("row_seq", "user_id", "product_id", "rating", "event_timestamp")
+    users = _past_of(rows, "user_id", "user_activity_frequency", "user_avg_rating")
+    items = _past_of(rows, "product_id", "item_popularity", "item_avg_rating")
+    joined = rows.join(users, ["user_id", "event_timestamp"], "left").join(items, ["product_id", "event_timestamp"], "left")
+    return joined.select(
+        "row_seq", "user_id", "product_id", "rating", "user_activity_frequency", "user_avg_rating", "item_avg_rating", "item_popularity"
+    )

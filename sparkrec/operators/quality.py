@@ -201,3 +201,24 @@ def quality_gate(interactions: DataFrame, products: DataFrame, report_path: str,
         codes = [f"{r.dataset}: {', '.join(r.issues)}" for r in summary if r.issues]
         raise DataQualityError("data validation failed -- " + "; ".join(codes))
     return stored.select("dataset", "rows", "missing_values", "duplicate_rows", "issue_count", "issues", "passed")
+
+
+def repeated_catalog_ids(products: DataFrame) -> DataFrame:
+    """Product ids on more than one catalog row: how many rows, and how many different ones. Null ids match nothing."""
+    rows = products.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+    counts = rows.agg(F.count(F.lit(1)).alias("catalog_rows"), F.count_distinct(F.struct(*products.columns)).alias("distinct_rows"))
+    return counts.filter("catalog_rows > 1")
+
+
+def catalog_key_check(products: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Repeated catalog ids with the complete interactions they match and the surplus rows that joining would add."""
+    matched = interactions.groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions"))
+    found = repeated_catalog_ids(products).join(matched, "product_id", "left").fillna(0, ["interactions"])
+    return found.withColumn("surplus_rows", F.col("interactions") * (F.col("catalog_rows") - 1))
+
+
+def require_unique_catalog_key(products: DataFrame) -> None:
+    """Fail if a catalog id repeats, since joining would multiply interactions."""
+    repeated = repeated_catalog_ids(products).agg(F.count(F.lit(1)), F.min("product_id")).first()
+    if repeated[0]:
+        raise DataQualityError(f"the catalog repeats {repeated[0]} product ids, such as {repeated[1]}")

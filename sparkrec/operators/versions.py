@@ -13,6 +13,7 @@ Saving a version again replaces its copy and adds a registry row.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,8 @@ from sparkrec.schemas import FEATURE_COLUMNS, FEATURE_DEFINITIONS, FEATURE_TABLE
 from sparkrec.storage import literal_rows, path_exists
 
 LIVE_ALIASES = ["", "latest"]
+# Characters that Spark reads back from partition folder names as %XX.
+PATH_SPECIAL = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{}\[\]^]""")
 REGISTRY_SCHEMA = (
     "version string, saved_at timestamp, row_count bigint, feature_columns array<string>, "
     "latest_path string, versioned_path string"
@@ -49,7 +52,8 @@ class FeatureStore:
         self.registry_path = f"{self.root}/registry"
 
     def version_path(self, version: str) -> str:
-        return f"{self.root}/versions/version={version}"
+        escaped = PATH_SPECIAL.sub(lambda c: f"%{ord(c[0]):02X}", version)
+        return f"{self.root}/versions/version={escaped}"
 
     # ------------------------------------------------------------- writes
 
@@ -169,3 +173,43 @@ def lookup_features(requests: DataFrame, registry: DataFrame, live: DataFrame, v
         status.alias("status"),
         *[F.col(f"f.{c}").alias(c) for c in LOOKUP_VALUES],
     )
+
+
+DRIFT_FEATURES = [
+    "rating", "price_scaled", "popularity_scaled", "category_code",
+    "user_activity_frequency", "user_avg_rating", "item_avg_rating", "item_popularity",
+]
+
+
+def feature_drift(registry: DataFrame, copies: DataFrame, base: str | None = None, current: str | None = None) -> DataFrame:
+    """Mean and deviation of every numeric feature in two registered versions, and how far they moved.
+
+    ``copies`` holds the saved rows of all versions with their ``version``. By default
+    the version saved last is compared with the one saved last before it; with fewer
+    than two versions there are no rows. Null and NaN are no value.
+    """
+    saves = registry.groupBy("version").agg(F.max("saved_at").alias("saved_at")).orderBy(F.desc("saved_at"), F.desc("version"))
+    known = [r.version for r in saves.collect()]  # one short name for each saved version
+    for version in (base, current):
+        if version is not None and version not in known:
+            raise UnknownVersionError(version)
+    current = current if current is not None else next(iter(known), None)
+    if base is None:
+        base = next(iter(known[known.index(current) + 1 :]), None) if known else None
+
+    def summary(version: str | None, feature: str) -> list:
+        value = F.when(F.col("version") == F.lit(version), F.nanvl(F.col(feature).cast("double"), F.lit(None)))
+        return [F.avg(value), F.stddev_pop(value)]
+
+    both = copies.filter(F.col("version").isin([v for v in (base, current) if v is not None]))
+    # One pass for all features; its single row is then cut into one row for each feature.
+    measured = both.agg(*(
+        F.struct(F.lit(f).alias("feature"), *(c.alias(f"{side}_{what}") for side, v in (("base", base), ("current", current)) for what, c in zip(("mean", "deviation"), summary(v, f)))).alias(f)
+        for f in DRIFT_FEATURES
+    ))
+    rows = measured.select(F.inline(F.array(*DRIFT_FEATURES))).filter(F.lit(base is not None))
+    return rows.select(
+        "feature", F.lit(base).cast("string").alias("base_version"), F.lit(current).cast("string").alias("current_version"),
+        "base_mean", "current_mean", (F.col("current_mean") - F.col("base_mean")).alias("mean_difference"),
+        "base_deviation", "current_deviation", (F.col("current_deviation") - F.col("base_deviation")).alias("deviation_difference"),
+    )

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import catalog, profile, quality, versions
+from sparkrec.operators import catalog, prepare, profile, quality, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
 from sparkrec.storage import new_run_folder, read_in_file_order, read_table
@@ -315,3 +315,13 @@ def catalog_stream_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls the catalog stream could not land, one row per snapshot with the reason."""
     root = _run_stream(spark, data_dir, "catalog_stream_failures")
     return catalog_stream.failed_snapshots(spark, root)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric features moved between the two versions saved last."""
+    return versions.feature_drift(read_table(spark, data_dir, "feature_registry"), read_table(spark, data_dir, "feature_copies"))
+
+
+def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog ids that repeat and the prepared rows that exist only because of that."""
+    return quality.catalog_key_check(_products(spark, data_dir), prepare.drop_incomplete(_interactions(spark, data_dir)))

@@ -361,3 +361,8 @@ def nmf_recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     model_store.save_model(result.user_factors, result.item_factors, data.matrix, f"{run}/model_tables")
     users, items, seen = model_store.load_model(spark, f"{run}/model_tables")
     return rec.recommend_for_requests(read_table(spark, data_dir, "rec_requests"), users, items, seen)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features of each complete interaction that know only earlier events."""
+    return feat.point_in_time_features(prep.coerce_types(prep.drop_incomplete(_interactions(spark, data_dir))))

@@ -328,3 +328,54 @@ SCAN_LATEST_BATCH = """
 SELECT source, arg_max(run_id, (ingested_at, run_id, path)) AS run_id, max(ingested_at) AS ingested_at,
        arg_max(path, (ingested_at, run_id, path)) AS path
 FROM (SELECT DISTINCT * FROM landing_manifest) GROUP BY source"""
+
+POINT_IN_TIME_FEATURES = f"""
+WITH kept AS (
+  SELECT row_seq, user_id, product_id, {_num('rating')} AS rating, CAST({_ts('event_timestamp')} AS TIMESTAMP) AS event_time
+  FROM interaction_log
+  WHERE {_present('user_id')} AND {_present('product_id')} AND {_present('rating')}
+)
+SELECT row_seq, user_id, product_id, rating,
+       CASE WHEN event_time IS NOT NULL THEN count(*) OVER u END AS user_activity_frequency,
+       CASE WHEN event_time IS NOT NULL THEN avg(rating) OVER u END AS user_avg_rating,
+       CASE WHEN event_time IS NOT NULL THEN avg(rating) OVER i END AS item_avg_rating,
+       CASE WHEN event_time IS NOT NULL THEN count(*) OVER i END AS item_popularity
+FROM kept
+WINDOW u AS (PARTITION BY user_id, event_time IS NULL ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       i AS (PARTITION BY product_id, event_time IS NULL ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)
+"""
+
+FEATURE_DRIFT = """
+WITH saved AS (
+  SELECT version, row_number() OVER (ORDER BY max(saved_at) DESC, version DESC) AS age FROM feature_registry GROUP BY version
+),
+cells AS (
+  UNPIVOT (
+    SELECT version, CAST(COLUMNS(['rating', 'price_scaled', 'popularity_scaled', 'category_code', 'user_activity_frequency',
+                                  'user_avg_rating', 'item_avg_rating', 'item_popularity']) AS DOUBLE)
+    FROM feature_copies
+  ) ON COLUMNS(* EXCLUDE version) INTO NAME feature VALUE x
+),
+summary AS (
+  SELECT age, version, feature, avg(x) AS mean, stddev_pop(x) AS deviation
+  FROM cells JOIN saved USING (version) WHERE age <= 2 AND NOT isnan(x) GROUP BY ALL
+)
+SELECT feature, (SELECT version FROM saved WHERE age = 2) AS base_version, (SELECT version FROM saved WHERE age = 1) AS current_version,
+       b.mean AS base_mean, c.mean AS current_mean, c.mean - b.mean AS mean_difference,
+       b.deviation AS base_deviation, c.deviation AS current_deviation, c.deviation - b.deviation AS deviation_difference
+FROM (SELECT * FROM summary WHERE age = 2) b FULL JOIN (SELECT * FROM summary WHERE age = 1) c USING (feature)
+"""
+
+CATALOG_KEY_CHECK = f"""
+WITH repeated AS (
+  SELECT product_id, count(*) AS catalog_rows, count(DISTINCT p) AS distinct_rows
+  FROM product_catalog p WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+),
+matched AS (
+  SELECT product_id, count(*) AS interactions FROM interaction_log
+  WHERE {_present('user_id')} AND {_present('product_id')} AND {_present('rating')} GROUP BY product_id
+)
+SELECT product_id, catalog_rows, distinct_rows, coalesce(interactions, 0) AS interactions,
+       coalesce(interactions, 0) * (catalog_rows - 1) AS surplus_rows
+FROM repeated LEFT JOIN matched USING (product_id)
+"""

@@ -62,4 +62,7 @@ def oracle_queries() -> dict[str, str]:
         "feature_versions": q.FEATURE_VERSIONS,
         "feature_read_version": q.FEATURE_READ_VERSION,
         "scan_latest_batch": q.SCAN_LATEST_BATCH,
+        "point_in_time_features": q.POINT_IN_TIME_FEATURES,
+        "feature_drift": q.FEATURE_DRIFT,
+        "catalog_key_check": q.CATALOG_KEY_CHECK,
     }

@@ -57,6 +57,7 @@ def run_pipeline(
         state["interactions"] = files.read_interactions_csv(spark, latest[landing.INTERACTIONS_SOURCE])
         state["products"] = files.read_products_json(spark, latest[landing.PRODUCTS_SOURCE])
         report_rows = quality.quality_gate(state["interactions"], state["products"], f"{root}/quality_report", gate=gate)
+        quality.require_unique_catalog_key(state["products"])
         return report_rows.count()
 
     def prepare() -> int:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "interaction_log", "product_catalog", "rating_events", "movie_items", "api_snapshots",
-    "landing_manifest", "feature_registry", "feature_requests", "rec_requests",
+    "landing_manifest", "feature_registry", "feature_copies", "feature_requests", "rec_requests",
 ]
 
 
