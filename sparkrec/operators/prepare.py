@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from sparkrec.functions.values import (
     event_time_from,
@@ -26,7 +25,7 @@ from sparkrec.functions.values import (
     is_missing_text,
     number_from,
 )
-from sparkrec.storage import literal_rows, write_and_reload
+from sparkrec.storage import literal_rows, new_run_folder, write_and_reload
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -174,11 +173,9 @@ def category_codes(df: DataFrame, column: str = "category") -> DataFrame:
     spark = df.sparkSession
     distinct = df.select(column).distinct()
     slices = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (
-        distinct.repartitionByRange(slices, F.col(column))
-        .withColumn("_slice", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Stored, so that a lost executor can't cut the slices anew between their uses.
+    ranged = distinct.repartitionByRange(slices, F.col(column)).withColumn("_slice", F.spark_partition_id())
+    ranged = write_and_reload(ranged, new_run_folder(spark, "categories"))
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(column)) - 1)
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
