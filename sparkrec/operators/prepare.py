@@ -16,7 +16,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.values import (
@@ -25,7 +25,8 @@ from sparkrec.functions.values import (
     is_missing_text,
     number_from,
 )
-from sparkrec.storage import literal_rows, new_run_folder, write_and_reload
+from sparkrec.operators.ordering import with_total_before
+from sparkrec.storage import literal_rows, write_and_reload
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -91,67 +92,22 @@ def median_values(df: DataFrame, columns=("price", "popularity_score"), approxim
     return exact_medians(df, columns)
 
 
-# Up to this many distinct values, Spark's exact median (a count per distinct value) is used directly.
-EXACT_MEDIAN_DISTINCT_LIMIT = 1_000_000
+def exact_medians(df: DataFrame, columns=("price", "popularity_score")) -> DataFrame:
+    """One row with each column's exact median (NULL without values).
 
-
-def exact_medians(
-    df: DataFrame,
-    columns=("price", "popularity_score"),
-    band: float = 0.001,
-    accuracy: int = 10000,
-    distinct_limit: int = EXACT_MEDIAN_DISTINCT_LIMIT,
-) -> DataFrame:
-    """Exact medians without gathering an unbounded set of distinct values into one task.
-
-    A first pass finds each column's count, approximate distinct count and
-    approximate quantiles just below and above the middle. A column with few
-    distinct values takes Spark's exact ``median``, whose buffer holds one
-    count per distinct value. Otherwise a second pass counts the rows below
-    the band and the values inside it; the band holds about ``2 * band`` of
-    the rows, and only its value counts are ordered to pick the two middle
-    values. When the band misses the middle (possible only for very small
-    inputs) the column falls back to the exact ``median`` too.
+    Equal values are counted before they are ordered, and the order is found by ranges,
+    so neither many rows nor many different values come together in one task.
     """
-    spark = df.sparkSession
-    first = df.agg(*[
-        agg for c in columns for agg in (
-            F.count(c).alias(f"{c}__n"),
-            F.approx_count_distinct(c).alias(f"{c}__distinct"),
-            F.percentile_approx(F.col(c).cast("double"), [0.5 - band, 0.5 + band], accuracy).alias(f"{c}__band"),
-        )
-    ]).first()
-    small = [c for c in columns if first[f"{c}__n"] and first[f"{c}__distinct"] <= distinct_limit]
-    bands = {}
-    for c in columns:
-        n = first[f"{c}__n"]
-        if n and c not in small:
-            lo, hi = first[f"{c}__band"]
-            bands[c] = (n, lo, hi)
-    values = {c: None for c in columns}
-    edges = df.agg(*[
-        agg for c, (_, lo, hi) in bands.items() for agg in (
-            F.count_if(F.col(c) < lo).alias(f"{c}__below"),
-            F.count_if(F.col(c) <= hi).alias(f"{c}__upto"),
-        )
-    ]).first() if bands else None
-    for c, (n, lo, hi) in bands.items():
-        p1, p2 = (n - 1) // 2, n // 2
-        below, upto = edges[f"{c}__below"], edges[f"{c}__upto"]
-        if below <= p1 and p2 < upto:
-            counts = df.filter(F.col(c).between(lo, hi)).groupBy(F.col(c).cast("double").alias("v")).count()
-            cum = counts.withColumn(
-                "cum", F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
-            )
-            a, b = cum.agg(F.min(F.when(F.col("cum") > p1, F.col("v"))), F.min(F.when(F.col("cum") > p2, F.col("v")))).first()
-            values[c] = (a + b) / 2.0
-        else:
-            small.append(c)
-    if small:
-        row = df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c in small]).first()
-        values.update({c: row[c] for c in small})
+    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
+    counts = df.select(F.inline(cells)).filter("value IS NOT NULL").groupBy("column", "value").count()
+    placed = with_total_before(counts, [F.col("column"), F.col("value")], F.col("count"))
+    # One row for each column.
+    sizes = placed.groupBy("column").agg(F.sum("count").alias("n"), F.min("before").alias("start"))
+    first, last = F.col("before") - F.col("start"), F.col("before") - F.col("start") + F.col("count") - 1
+    middle = placed.join(F.broadcast(sizes), "column").filter((first <= F.expr("n DIV 2")) & (last >= F.expr("(n - 1) DIV 2")))
+    found = {r["column"]: r.median for r in middle.groupBy("column").agg(F.avg("value").alias("median")).collect()}
     schema = ", ".join(f"{c}_median double" for c in columns)
-    return literal_rows(spark, [tuple(values[c] for c in columns)], schema)
+    return literal_rows(df.sparkSession, [tuple(found.get(i) for i in range(len(columns)))], schema)
 
 
 def impute_median(df: DataFrame, columns=("price", "popularity_score"), approximate: bool = False) -> DataFrame:
@@ -164,28 +120,9 @@ def impute_median(df: DataFrame, columns=("price", "popularity_score"), approxim
 
 
 def category_codes(df: DataFrame, column: str = "category") -> DataFrame:
-    """Zero-based code per distinct category in binary (code point) order.
-
-    The distinct values are range-partitioned, so each task ranks one sorted
-    slice; a slice's offset is the number of values in the slices before it.
-    No task ever holds the whole dictionary.
-    """
-    spark = df.sparkSession
-    distinct = df.select(column).distinct()
-    slices = max(1, spark.sparkContext.defaultParallelism)
-    # Stored, so that a lost executor can't cut the slices anew between their uses.
-    ranged = distinct.repartitionByRange(slices, F.col(column)).withColumn("_slice", F.spark_partition_id())
-    ranged = write_and_reload(ranged, new_run_folder(spark, "categories"))
-    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(column)) - 1)
-    sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_slice",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    # One row per slice, so the offsets are as many rows as the session has cores.
-    return local.join(F.broadcast(offsets), on="_slice").select(
-        column, (F.col("_offset") + F.col("_pos")).cast("int").alias("category_code")
-    )
+    """Zero-based code per distinct category in binary (code point) order."""
+    codes = with_total_before(df.select(column).distinct(), [F.col(column)])
+    return codes.select(column, F.col("before").cast("int").alias("category_code"))
 
 
 def encode_category(df: DataFrame, column: str = "category") -> DataFrame:

@@ -258,7 +258,7 @@ def _prepared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.rating_histogram(_prepared(spark, data_dir, "rating_histogram"))
+    return profile.rating_histogram(stages.event_rows(spark, data_dir))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,15 +266,15 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.interaction_crosstab(_prepared(spark, data_dir, "interaction_crosstab"))
+    return profile.interaction_crosstab(stages.event_rows(spark, data_dir))
 
 
 def interaction_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.interaction_sparsity(_prepared(spark, data_dir, "interaction_sparsity"))
+    return profile.interaction_sparsity(stages.event_rows(spark, data_dir))
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.top_items(_prepared(spark, data_dir, "top_items"))
+    return profile.top_items(stages.event_rows(spark, data_dir))
 
 
 # ---------------------------------------------------------------- feature store

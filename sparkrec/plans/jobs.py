@@ -98,31 +98,27 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.feature_rows(spark, data_dir, new_run_folder(spark, "feature_table"))
 
 
-def _prepared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stages.prepared_rows(spark, data_dir, new_run_folder(spark, name))
-
-
 def attach_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared row with its user's event count and mean rating."""
-    return feat.attach_user_features(_prepared(spark, data_dir, "attach_user_features")).select(
+    return feat.attach_user_features(stages.event_rows(spark, data_dir)).select(
         "row_seq", "user_id", "product_id", "user_activity_frequency", "user_avg_rating"
     )
 
 
 def user_activity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.user_aggregates(_prepared(spark, data_dir, "user_activity_frequency")).select("user_id", "user_activity_frequency")
+    return feat.user_aggregates(stages.event_rows(spark, data_dir)).select("user_id", "user_activity_frequency")
 
 
 def user_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.user_aggregates(_prepared(spark, data_dir, "user_avg_rating")).select("user_id", "user_avg_rating")
+    return feat.user_aggregates(stages.event_rows(spark, data_dir)).select("user_id", "user_avg_rating")
 
 
 def item_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.item_aggregates(_prepared(spark, data_dir, "item_avg_rating")).select("product_id", "item_avg_rating")
+    return feat.item_aggregates(stages.event_rows(spark, data_dir)).select("product_id", "item_avg_rating")
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.item_aggregates(_prepared(spark, data_dir, "item_popularity")).select("product_id", "item_popularity")
+    return feat.item_aggregates(stages.event_rows(spark, data_dir)).select("product_id", "item_popularity")
 
 
 def _features(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
@@ -131,11 +127,11 @@ def _features(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame,
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.user_features(_features(spark, data_dir, "user_features")[0])
+    return feat.user_aggregates(stages.event_rows(spark, data_dir))
 
 
 def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.item_features(_features(spark, data_dir, "item_features")[0])
+    return feat.item_aggregates(stages.event_rows(spark, data_dir))
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +155,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, name: str) -> tuple[stages.TrainData, str]:
-    features, run = _features(spark, data_dir, name)
-    return stages.train_data(features, run), run
+    run = new_run_folder(spark, name)
+    return stages.train_data(write_and_reload(stages.event_rows(spark, data_dir), f"{run}/events"), run), run
 
 
 def positive_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, _ = _features(spark, data_dir, "positive_interactions")
-    return split.positive_interactions(features).select("row_seq", "user_id", "product_id", "rating")
+    return split.positive_interactions(stages.event_rows(spark, data_dir)).select("row_seq", "user_id", "product_id", "rating")
 
 
 def holdout_last_positive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +209,15 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.exclude_seen(users, items, data.matrix)
 
 
+def _popular_lists(lengths: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
+    """The baseline's products for (user_id, k); it scores every user alike."""
+    return rec.popular_unseen(lengths, items.select("product_id", F.col("factors")[0].alias("score")), seen)
+
+
 def _baseline_lists(spark: SparkSession, data_dir: str, name: str):
     data, users, items, run = _baseline(spark, data_dir, name)
-    recs = write_and_reload(rec.recommend_all_users(users, items, data.matrix, k=5), f"{run}/recommendations")
+    recs = _popular_lists(users.select("user_id", F.lit(5).alias("k")), items, data.matrix)
+    recs = write_and_reload(recs, f"{run}/recommendations")
     return data, recs, run
 
 
@@ -259,15 +260,17 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, recs, _ = _baseline_lists(spark, data_dir, "recommendation_sample")
-    return rec.recommendation_sample(data.features, recs)
+    data, _, items, run = _baseline(spark, data_dir, "recommendation_sample")
+    shown = write_and_reload(rec.first_users(data.features), f"{run}/shown")
+    seen = data.matrix.join(shown, "user_id", "left_semi")
+    return rec.recommendation_sample(shown, _popular_lists(shown.select("user_id", F.lit(5).alias("k")), items, seen))
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer ``rec_requests`` with the popularity baseline."""
     data, users, items, _ = _baseline(spark, data_dir, "recommend_for_user")
     requests = read_table(spark, data_dir, "rec_requests")
-    return rec.recommend_for_requests(requests, users, items, data.matrix)
+    return rec.answer_requests(requests, users, lambda wanted: _popular_lists(wanted, items, data.matrix))
 
 
 # ---------------------------------------------------------------- matrix factorization

@@ -24,6 +24,16 @@ def prepared_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return write_and_reload(prepared, f"{run}/prepared")
 
 
+def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_seq``, ``user_id``, ``product_id`` and ``rating`` of the prepared rows, without preparing the rest.
+
+    An interaction comes as often as the catalog names its product, as in the prepared table.
+    """
+    interactions = prep.drop_incomplete(read_table(spark, data_dir, "interaction_log"))
+    events = prep.coerce_types(interactions.select("row_seq", "user_id", "product_id", "rating"))
+    return events.join(read_table(spark, data_dir, "product_catalog").select("product_id"), "product_id", "left")
+
+
 def feature_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The live feature table, written under the run folder."""
     prepared = prepared_rows(spark, data_dir, run)

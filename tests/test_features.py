@@ -80,8 +80,7 @@ def test_feature_store_versions_and_lookup(spark, tmp_path):
     assert got == {1: ("latest", "found", 1), 2: ("v2", "found", 2), 3: ("Latest", "version_not_found", None), 4: ("", "not_found", None)}
 
 
-@pytest.mark.parametrize("distinct_limit", [0, 10**6])
-def test_exact_medians_both_paths(spark, distinct_limit):
+def test_exact_medians(spark):
     import random
 
     import numpy as np
@@ -90,7 +89,7 @@ def test_exact_medians_both_paths(spark, distinct_limit):
     for n in (1, 2, 7, 4000):
         vals = [round(rng.choice([rng.uniform(0, 50), 3.0]), 2) for _ in range(n)]
         df = spark.createDataFrame([(v, v if i % 2 else None) for i, v in enumerate(vals)], "price double, popularity_score double")
-        got = prep.exact_medians(df, distinct_limit=distinct_limit).first()
+        got = prep.exact_medians(df).first()
         assert got.price_median == pytest.approx(float(np.median(vals)), abs=1e-12)
         odd_vals = [v for i, v in enumerate(vals) if i % 2]
         assert got.popularity_score_median == (pytest.approx(float(np.median(odd_vals)), abs=1e-12) if odd_vals else None)
