@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.values import round2_half_even
+from sparkrec.operators.ordering import with_total_before
 from sparkrec.schemas import API_PRODUCT, GENRES
 
 API_FIELDS = ["id", "title", "category", "price", "rating"]
@@ -126,3 +127,31 @@ def normalize_api_products(snapshots: DataFrame, keep: list[str] | None = None)
         F.col("p.rating").alias("popularity_score"),
     )
     return products.unionByName(failed)
+
+
+def catalog_history(snapshots: DataFrame) -> DataFrame:
+    """One row per product and unbroken run of polls in which nothing about it changed.
+
+    Only usable polls count, in order of ``fetched_at`` (the greatest ``snapshot_id`` of
+    equal times), and only the first of equal ids in a poll. ``valid_to`` is the time of
+    the first poll after the run, NULL while the run lasts.
+    """
+    usable = snapshots.filter(payload_error(F.col("payload")).isNull())
+    latest = usable.groupBy("fetched_at").agg(F.max_by("payload", "snapshot_id").alias("payload"))
+    polls = with_total_before(latest, [F.col("fetched_at")]).withColumnRenamed("before", "poll")
+    elements = polls.select(
+        "poll", "fetched_at",
+        F.posexplode(F.from_json(F.get_json_object("payload", "$.products"), f"array<{API_PRODUCT.simpleString()}>")).alias("position", "p"),
+    )
+    values = F.struct(F.col("p.title").alias("name"), F.col("p.category").alias("category"), F.col("p.price").alias("price"), F.col("p.rating").alias("popularity_score"))
+    seen = elements.groupBy("poll", "fetched_at", F.concat(F.lit(API_ID_PREFIX), F.col("p.id").cast("string")).alias("product_id")).agg(
+        F.min_by(values, "position").alias("values")
+    )
+    by_product = Window.partitionBy("product_id").orderBy("poll")
+    goes_on = (F.lag("poll").over(by_product) == F.col("poll") - 1) & F.lag("values").over(by_product).eqNullSafe(F.col("values"))
+    starts = seen.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    runs = starts.withColumn("run", F.sum("starts").over(by_product)).groupBy("product_id", "run").agg(
+        F.min("fetched_at").alias("valid_from"), F.first("values").alias("values"), F.count(F.lit(1)).alias("polls"), (F.max("poll") + 1).alias("poll")
+    )
+    ends = polls.select("poll", F.col("fetched_at").alias("valid_to"))
+    return runs.join(ends, "poll", "left").select("product_id", "valid_from", "valid_to", "values.*", "polls")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, DoubleType, StringType
 
-from sparkrec.functions.values import is_missing_text, number_from, parse_event_time, valid_rating
+from sparkrec.functions.values import event_time_from, is_missing_text, number_from, parse_event_time, valid_rating
 from sparkrec.schemas import INTERACTION_COLUMNS, ORDER_COLUMN, PRODUCT_COLUMNS
 from sparkrec.storage import write_and_reload
 
@@ -173,6 +173,40 @@ def validate_products(df: DataFrame, csv: bool = False) -> DataFrame:
     )
 
 
+def _judge_rows(df: DataFrame, row_id: str, csv: bool, checks: list[tuple[str, Column]]) -> DataFrame:
+    columns = [c for c in _checked_columns(df) if c != row_id]
+    # The first of equal rows is found by counting, so very many copies don't meet in one task.
+    firsts = df.groupBy(*[_normalized(df, c, csv).alias(c) for c in columns]).agg(F.min(row_id).alias(row_id))
+    any_missing = F.exists(F.array(*[_missing(df, c, csv) for c in columns]), lambda missing: missing)
+    issues = _issue_array([("missing_values", any_missing), ("duplicate_rows", F.col("_first").isNull()), *checks])
+    return df.join(firsts.select(row_id, F.lit(True).alias("_first")), row_id, "left").withColumn("issues", issues).drop("_first")
+
+
+def judge_interactions(df: DataFrame, row_id: str = ORDER_COLUMN, csv: bool = True) -> DataFrame:
+    """Each interaction with ``issues``, the codes of the checks that it fails itself.
+
+    Of equal rows, the one with the least ``row_id`` (unique) doesn't count as a duplicate.
+    """
+    return _judge_rows(df, row_id, csv, [
+        ("rating_range", ~valid_rating(number_from(df.schema["rating"].dataType, "rating"))),
+        ("missing_user_id", _missing(df, "user_id", csv)),
+        ("missing_product_id", _missing(df, "product_id", csv)),
+        ("invalid_timestamp", event_time_from(df.schema["event_timestamp"].dataType, "event_timestamp").isNull()),
+    ])
+
+
+def judge_products(df: DataFrame, row_id: str, csv: bool = False) -> DataFrame:
+    """Each product with its ``issues``, like :func:`judge_interactions`."""
+    price = number_from(df.schema["price"].dataType, "price")
+    popularity = number_from(df.schema["popularity_score"].dataType, "popularity_score")
+    return _judge_rows(df, row_id, csv, [
+        ("missing_product_id", _missing(df, "product_id", csv)),
+        ("missing_category", _missing(df, "category", csv)),
+        ("invalid_price", price.isNull() | (price <= 0)),
+        ("invalid_popularity", ~F.coalesce(popularity.between(0, 5), F.lit(False))),
+    ])
+
+
 def quality_report(*validations: DataFrame) -> DataFrame:
     """One row per dataset with the summary fields repeated on every row."""
     rows = None

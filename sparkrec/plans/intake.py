@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from sparkrec.operators import catalog, prepare, profile, quality, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
-from sparkrec.storage import new_run_folder, read_in_file_order, read_table
-from sparkrec.streaming import catalog_stream
+from sparkrec.storage import new_run_folder, read_in_file_order, read_table, write_and_reload
+from sparkrec.streaming import catalog_stream, daily_items
 
 # Fixed clock of the batch jobs, so reruns land in the same partitions.
 BATCH_TIME = datetime(2026, 7, 17, 9, 0, tzinfo=timezone.utc)
@@ -144,7 +144,6 @@ def public_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows built from the ratings dump and its item list."""
     from sparkrec.operators import features as feat
     from sparkrec.operators import prepare as prep
-    from sparkrec.storage import write_and_reload
 
     run = new_run_folder(spark, "public_feature_table")
     events = _normalized_ratings(spark, data_dir).filter(F.col("rating").isNotNull())
@@ -325,3 +324,34 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog ids that repeat and the prepared rows that exist only because of that."""
     return quality.catalog_key_check(_products(spark, data_dir), prepare.drop_incomplete(_interactions(spark, data_dir)))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every landed row; accepted and rejected rows are stored apart, the latter with their issues."""
+    run = new_run_folder(spark, "quarantine_bad_rows")
+    # Products have no order of their own; a stored number tells equal rows apart.
+    products = write_and_reload(_products(spark, data_dir).withColumn("_row", F.monotonically_increasing_id()), f"{run}/numbered")
+    judged = {
+        "interactions": quality.judge_interactions(_interactions(spark, data_dir)),
+        "products": quality.judge_products(products, "_row").drop("_row").withColumn("row_seq", F.lit(None).cast("bigint")),
+    }
+    parts = []
+    for dataset, rows in judged.items():
+        stored = write_and_reload(rows.withColumn("accepted", F.size("issues") == 0), f"{run}/{dataset}", ["accepted"])
+        parts.append(stored.select(F.lit(dataset).alias("dataset"), "row_seq", "product_id", "issues", F.col("accepted").cast("boolean")))
+    return parts[0].unionByName(parts[1])
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product of the outside catalog changed over time."""
+    return catalog.catalog_history(read_table(spark, data_dir, "api_snapshots"))
+
+
+def stream_daily_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty most popular products, from the interactions read as a stream."""
+    root = new_run_folder(spark, "stream_daily_top_items")
+    schema = _interactions(spark, data_dir).schema
+    # A one-character class makes the path a glob, as for the catalog stream.
+    query = daily_items.start(spark, f"{data_dir.rstrip('/')}/interaction_log[.]parquet", schema, root, available_now=True)
+    query.awaitTermination()
+    return daily_items.daily_lists(spark, root)

@@ -1,9 +1,13 @@
 """Jobs without a SQL statement of their result, checked by the laws their result must obey."""
 
+import datetime as dt
+import json
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkrec.operators import catalog, quality
 from sparkrec.plans import intake, jobs
 from sparkrec.schemas import FEATURE_COLUMNS
 from sparkrec.storage import read_table
@@ -70,3 +74,36 @@ def test_nmf_factors_are_finite_and_non_negative(spark, odd):
     rows = jobs.nmf_fit(spark, odd).toPandas()
     flat = pd.Series([v for f in rows["factors"] for v in f])
     assert len(rows) > 0 and flat.notna().all() and (flat >= 0).all() and all(len(f) == 3 for f in rows["factors"])
+
+
+def test_quarantine_leaves_clean_rows(spark, odd):
+    rows = intake.quarantine_bad_rows(spark, odd)
+    log, products = read_table(spark, odd, "interaction_log"), read_table(spark, odd, "product_catalog")
+    assert rows.filter("dataset = 'interactions'").count() == log.count()
+    assert rows.filter("dataset = 'products'").count() == products.count()
+    clean = log.join(rows.filter("accepted AND dataset = 'interactions'").select("row_seq"), "row_seq", "left_semi")
+    assert clean.count() > 0 and quality.validate_interactions(clean).first().issues == []
+    # Judged alone, each kind of fault is found as often as the summary counts it.
+    found = {(r.dataset, r.issue): r["count"] for r in rows.select("dataset", F.explode("issues").alias("issue")).groupBy("dataset", "issue").count().collect()}
+    summary = {r.dataset: r for r in (quality.validate_interactions(log).first(), quality.validate_products(products).first())}
+    assert found["interactions", "duplicate_rows"] == summary["interactions"].duplicate_rows
+    assert found["interactions", "rating_range"] == summary["interactions"].invalid_rating_values
+    assert found["products", "duplicate_rows"] == summary["products"].duplicate_rows
+    assert found["products", "invalid_price"] == summary["products"].invalid_price_values
+
+
+def test_catalog_history(spark):
+    def payload(*products):
+        keys = ("id", "title", "category", "price", "rating")
+        return json.dumps({"products": [dict(zip(keys, p)) for p in products]})
+
+    a, b = (1, "a", "toys", 1.5, 4.0), (2, "b", None, 2.5, 3.0)
+    # Made-up polls, not in order: number 3 has a new price, 4 fails, 5 lacks the first product, 7 replaces 6.
+    polls = {
+        2: (2, payload(a, (1, "copy", "toys", 9.0, 1.0), b)), 1: (1, payload(a, b)), 3: (3, payload((1, "a", "toys", 1.6, 4.0), b)),
+        4: (4, "{}"), 5: (5, payload(b)), 6: (6, payload(b)), 7: (6, payload(a, b)),
+    }
+    rows = [(i, dt.datetime(2026, 7, day), body) for i, (day, body) in polls.items()]
+    df = spark.createDataFrame(rows + rows[:2], "snapshot_id bigint, fetched_at timestamp, payload string")
+    got = sorted((r.product_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.price, r.polls) for r in catalog.catalog_history(df).collect())
+    assert got == [("api-1", 1, 3, 1.5, 2), ("api-1", 3, 5, 1.6, 1), ("api-1", 6, None, 1.5, 1), ("api-2", 1, None, 2.5, 5)]
