@@ -161,7 +161,7 @@ def decoded(spark: SparkSession, pieces: Column, vocabulary: Vocabulary) -> Colu
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         encoder = encoder_for(shared.value)
-        return ids.map(encoder.decode, na_action="ignore")
+        return ids.map(lambda found: encoder.decode(found.tolist()), na_action="ignore")
 
     return decode(pieces)
 
