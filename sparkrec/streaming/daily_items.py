@@ -26,7 +26,8 @@ def update_lists(root: str, batch: DataFrame, batch_id: int, size: int = 20) ->
     spark = batch.sparkSession
     events = coerce_types(drop_incomplete(batch)).select(F.to_date("event_timestamp").alias("day"), "product_id").filter("day IS NOT NULL")
     counts = events.groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("interactions"))
-    _replace_partitions(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{root}/counts", "day", "batch")
+    # Brought together by day, or each task would write a file for each day.
+    _replace_partitions(counts.repartition("day").withColumn("batch", F.lit(batch_id).cast("bigint")), f"{root}/counts", "day", "batch")
     stored = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts")
     # One value for each day in the batch, so that Spark reads only the folders of those days.
     days = [r.day for r in stored.filter(F.col("batch") == batch_id).select("day").distinct().collect()]
