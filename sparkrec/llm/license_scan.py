@@ -34,8 +34,8 @@ SENTENCES: dict[str, str] = {
     "bsd-endorse": r"(3. |3 )?neither the name of .* may be used to endorse or promote products .*",
     "gpl-3-name": r"(this \w+ is )?licensed under the gnu general public licen[sc]e version 3(.0)?",
     "gpl-2-name": r"(this \w+ is )?licensed under the gnu general public licen[sc]e version 2(.0)?",
-    "gpl-3-or-later": r"this program is free software you can redistribute it .* either version 3 of the licen[sc]e or (at your option )?any later version",
-    "gpl-2-or-later": r"this program is free software you can redistribute it .* either version 2 of the licen[sc]e or (at your option )?any later version",
+    "gpl-3-or-later": r"(.* )?you can redistribute it .* under the terms of the gnu general public licen[sc]e .*either version 3 of the licen[sc]e or (at your option )?any later version",
+    "gpl-2-or-later": r"(.* )?you can redistribute it .* under the terms of the gnu general public licen[sc]e .*either version 2 of the licen[sc]e or (at your option )?any later version",
     "cc-by-nc-4": r"(this \w+ is )?licensed under (a )?(cc by nc 4.0|creative commons attribution noncommercial 4.0 .*)",
     "cc-by-sa-4": r"(this \w+ is )?licensed under (a )?(cc by sa 4.0|creative commons attribution sharealike 4.0 .*)",
     "cc-by-4": r"(this \w+ is )?licensed under (a )?(cc by 4.0|creative commons attribution 4.0 .*)",
@@ -64,7 +64,9 @@ SIGNS = ("licen", "permission", "redistribut", "neither the name")
 
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 _COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|%+)?[ \t]*", re.MULTILINE)
-_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
+# Notices put a colon or semicolon before these words, and the sentence goes on.
+_GOES_ON = r"you\s+can\s+redistribute|either\s+version"
+_END = re.compile(rf"(?<=[.!?])\s+|(?<=[:;])\s+(?!\s|{_GOES_ON})|\n\s*\n", re.IGNORECASE)
 _OTHER = re.compile(r"[^a-z0-9.]+|\.(?!\d)")
 
 

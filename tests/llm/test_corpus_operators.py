@@ -140,6 +140,17 @@ def test_chats_read_back(spark):
     assert [tuple(t) for t in rows[2].turns] == [("", "x"), ("assistant", "")] and rows[2].order_error == 1
 
 
+@pytest.mark.parametrize("version, stops", [("2", ";;"), ("3", ":,"), ("3", ";;")])
+def test_gpl_notices_are_whole_sentences(version, stops):
+    notice = f"""
+    # This program is free software{stops[0]} you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation{stops[1]} either version {version} of the License, or
+    # (at your option) any later version.
+    """
+    assert license_scan.explain(license_scan.sentence_names(notice)) == ([f"GPL-{version}.0-or-later"], [])
+
+
 def test_backoff_scores_equal_direct_ones(spark):
     texts = [PROSE, "the cat and the fox went home", "odd", None, "went home and slept"]
     pairs = [list(zip(w, w[1:])) for w in (WORD.findall(t or "") for t in texts)]
