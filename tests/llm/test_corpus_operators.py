@@ -151,6 +151,49 @@ def test_gpl_notices_are_whole_sentences(version, stops):
     assert license_scan.explain(license_scan.sentence_names(notice)) == ([f"GPL-{version}.0-or-later"], [])
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation.
+"""
+LICENCE_TEXTS = {
+    "This project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+    "The gem is available as open source under the terms of the [MIT License](https://opensource.org/licenses/MIT).": ["MIT"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files, to deal in it:\n\n"
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": ["MIT"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": ["ISC"],
+    "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.": ["Apache-2.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    BSD: ["BSD-2-Clause"],
+    BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from it.": ["BSD-3-Clause"],
+    "This work is licensed under the GNU General Public License v3.0": ["GPL-3.0-only"],
+    "Released under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+    "The tool is distributed under the GPLv2+.": ["GPL-2.0-or-later"],
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+    "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+    "It is licensed under version 3 of the GNU Affero General Public License.": ["AGPL-3.0-only"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+    "Released under CC0 1.0.": ["CC0-1.0"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "Unless otherwise noted, texts are licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+    "// SPDX-License-Identifier: MIT\nint main;": ["MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Zlib) */": ["GPL-2.0-or-later", "Zlib"],
+    "This code is not licensed under the MIT License.": [],
+    "The bridge is under repair, subject to the weather.": [],
+}
+
+
+@pytest.mark.parametrize("text", LICENCE_TEXTS)
+def test_licences_in_their_usual_wordings(text):
+    assert license_scan.explain(license_scan.sentence_names(text)) == (LICENCE_TEXTS[text], [])
+
+
+def test_licences_without_a_version_stay_unexplained():
+    assert license_scan.explain(license_scan.sentence_names("Released under the GNU General Public License.")) == ([], ["gpl-any"])
+
+
 def test_backoff_scores_equal_direct_ones(spark):
     texts = [PROSE, "the cat and the fox went home", "odd", None, "went home and slept"]
     pairs = [list(zip(w, w[1:])) for w in (WORD.findall(t or "") for t in texts)]
