@@ -6,7 +6,8 @@ more) and ``hex`` (32 or more lower-case hex digits). Encoded strings are only
 reported once their structure is confirmed: ``key`` for base64 or hex that
 decodes to a private key whose nested lengths add up, ``token`` for a signed
 token whose header decodes to JSON that names an algorithm. Random base64, such
-as an embedded picture, is not reported.
+as an embedded picture, is not reported. Keys may be wrapped over lines, with
+escaped line breaks, quotes or comment signs between them.
 
 A null or empty text has no spans. Offsets count code points.
 """
@@ -33,8 +34,14 @@ KINDS = [*PATTERN_KINDS, "key", "token"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]*(?:-(?!----)[^-]*)*)-----END [A-Z ]*PRIVATE KEY-----")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+# What stands between the lines of an encoded key: line breaks, also written as backslash-n, quotes and comment signs.
+BETWEEN = re.compile(r"""(?:\\+(?:[nr]|u003d)|[\s"'`,;:#*>|%!.()\\]|//+(?=[ \t])|--+(?=[ \t])|\+(?=\s*["'`\r\n])|(?<=["'`] )\+)+""")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+# Signs before each line that could also be base64: comments without a space, and lines of a diff.
+LINE_SIGNS = ["", "//", "+", "-"]
+OPENSSH = b"openssh-key-v1\0"
 TOKEN = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 # Shortest run of unbroken characters that can hold a span without ':' or '='.
@@ -71,7 +78,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether decoded bytes hold an RSA, DSA, EC, wrapped (PKCS 8) or OpenSSH private key."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         at, fields = 15, 0
         while fields < 3 and at + 4 <= len(data):
             at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields + 1
@@ -99,6 +106,49 @@ def decode64(text: str) -> bytes:
         return b""
 
 
+def is_pem_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines decodes to a private key."""
+    lines = [x for x in BETWEEN.split(body) if x]
+    return any(is_private_key(decode64("".join(x[len(sign) :] for x in lines))) for sign in LINE_SIGNS if all(x.startswith(sign) for x in lines))
+
+
+def key_span(text: str, first: re.Match) -> tuple[int, int] | None:
+    """The span of a private key that starts with the matched line and may go on over the next ones."""
+    start = first.start()
+    if text[start] in "nr" and text[max(start - 1, 0)] == "\\":  # the end of an escaped line break
+        start += 1
+    encoded = text[start : first.end()]
+    for sign in LINE_SIGNS:
+        if not encoded.startswith(sign):
+            continue
+        body, end = encoded[len(sign) :], first.end()
+        hexed = re.fullmatch(r"[0-9a-fA-F]+", body) and body.startswith("30")
+        head = bytes.fromhex(body[:12]) if hexed else decode64(body[:24])
+        if head[:1] == b"\x30":
+            # The first bytes tell the key's length, and so how many characters to gather.
+            width = max(head[1] - 0x80, 0)
+            size = 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+            wanted = size * 2 if hexed else -(-size * 4 // 3)
+        elif head.startswith(OPENSSH):
+            wanted = None
+        else:
+            continue
+        lines, length = [body], len(body)
+        while length < wanted if wanted else len(lines[-1]) == len(body):
+            gap = BETWEEN.match(text, end)
+            line = LINE.match(text, gap.end()) if gap else None
+            if not line or not line[0].startswith(sign) or (not wanted and len(line[0]) > len(encoded)):
+                break
+            lines.append(line[0][len(sign) :])
+            length, end = length + len(lines[-1]), line.end()
+        whole = "".join(lines)
+        if hexed and not re.fullmatch(r"(?:[0-9a-fA-F]{2})+", whole):
+            continue
+        if is_private_key(bytes.fromhex(whole) if hexed else decode64(whole)):
+            return start + len(sign), end
+    return None
+
+
 def is_token_header(segment: str) -> bool:
     """Whether the first segment of a dotted token is a JSON header that names its algorithm."""
     try:
@@ -113,13 +163,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    keys = [m.span() for m in PEM.finditer(text) if is_private_key(decode64(m[1]))]
+    keys = [m.span() for m in PEM.finditer(text) if is_pem_key(m[1])]
     for m in ENCODED.finditer(text):
-        if any(a <= m.start() < b for a, b in keys):
-            continue
-        hexed = len(m[0]) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", m[0])
-        if is_private_key(bytes.fromhex(m[0]) if hexed else decode64(m[0])):
-            keys.append(m.span())
+        if not any(a <= m.start() < b for a, b in keys) and (span := key_span(text, m)):
+            keys.append(span)
     found += [("key", *span) for span in keys]
     found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))

@@ -151,6 +151,31 @@ def test_gpl_notices_are_whole_sentences(version, stops):
     assert license_scan.explain(license_scan.sentence_names(notice)) == ([f"GPL-{version}.0-or-later"], [])
 
 
+def made_up_key():
+    """Numbers made up for the test, in the form of an RSA private key; nothing can be opened with it."""
+    rng = np.random.default_rng(3)
+    numbers = b"".join(b"\x02\x40" + b"\x01" + rng.bytes(63) for _ in range(8))
+    body = b"\x02\x01\x00" + numbers
+    return b"\x30\x82" + len(body).to_bytes(2, "big") + body
+
+
+@pytest.mark.parametrize("pem", [True, False])
+@pytest.mark.parametrize("start, between", [("", "\n"), ("", "\\n"), ("", "\\\\n"), ("", "\\r\\n"), ("# ", "\n# "), ("// ", "\n// "), ("//", "\n//"), ("+", "\n+"), ('"', '\\n"\n  "'), ('"', '\\n" +\n  "'), ("-- ", "\n-- ")])
+def test_wrapped_keys_are_found_whole(start, between, pem):
+    code = base64.b64encode(made_up_key()).decode()
+    lines = [code[i : i + 64] for i in range(0, len(code), 64)]
+    if pem:
+        lines = ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"]
+    text = f"before\n{start}{between.join(lines)}\nafter this"
+    keys = [(a, b) for kind, a, b in secret_scan.find_spans(text) if kind == "key"]
+    assert keys == [(text.index(lines[0]), text.index(lines[-1]) + len(lines[-1]))]
+
+
+def test_wrapped_pictures_are_no_keys():
+    code = base64.b64encode(np.random.default_rng(4).bytes(20_000)).decode()
+    assert secret_scan.find_spans("\\n".join(code[i : i + 76] for i in range(0, len(code), 76))) == []
+
+
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation.
