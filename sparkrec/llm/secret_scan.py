@@ -42,7 +42,8 @@ LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # Signs before each line that could also be base64: comments without a space, and lines of a diff.
 LINE_SIGNS = ["", "//", "+", "-"]
 OPENSSH = b"openssh-key-v1\0"
-TOKEN = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A dotted segment and, looking ahead, the two after it.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]+)(?=(\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*))")
 
 # Shortest run of unbroken characters that can hold a span without ':' or '='.
 LONG_RUN = 16
@@ -158,6 +159,22 @@ def is_token_header(segment: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def token_spans(text: str) -> list[tuple[int, int]]:
+    """Signed tokens; each starts at the first 'ey' of its segment from which a header can be read."""
+    spans: list[tuple[int, int]] = []
+    for m in TOKEN.finditer(text):
+        if spans and m.start() < spans[-1][1]:
+            continue
+        # A header ends with a brace, so most starts are ruled out by their last characters.
+        ends = [decode64(m[1][-4 - k :]) for k in range(4)]
+        closed = [bool(end) and end.rstrip()[-1:] in (b"", b"}") for end in ends]
+        for start in re.finditer("ey", m[1]):
+            if closed[(len(m[1]) - start.start()) % 4] and is_token_header(m[1][start.start() :]):
+                spans.append((m.start() + start.start(), m.end(2)))
+                break
+    return spans
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of a text, by start, then in the order of ``KINDS``."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -168,7 +185,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if not any(a <= m.start() < b for a, b in keys) and (span := key_span(text, m)):
             keys.append(span)
     found += [("key", *span) for span in keys]
-    found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
+    found += [("token", *span) for span in token_spans(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

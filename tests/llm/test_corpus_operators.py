@@ -171,6 +171,12 @@ def test_wrapped_keys_are_found_whole(start, between, pem):
     assert keys == [(text.index(lines[0]), text.index(lines[-1]) + len(lines[-1]))]
 
 
+@pytest.mark.parametrize("before", ["key_", "key-", "monkey_key_", "they.", "a.b."])
+def test_tokens_after_other_words_are_found(before):
+    token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b"{}", b"made up"))
+    assert secret_scan.find_spans(f"é {before}{token} end") == [("token", 2 + len(before), 2 + len(before) + len(token))]
+
+
 def test_wrapped_pictures_are_no_keys():
     code = base64.b64encode(np.random.default_rng(4).bytes(20_000)).decode()
     assert secret_scan.find_spans("\\n".join(code[i : i + 76] for i in range(0, len(code), 76))) == []
