@@ -28,10 +28,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    found = near_duplicates(docs, new_run_folder(spark, "near-duplicates"))
-    dropped = write_and_reload(found.filter("doc_id <> component_id").select("doc_id").distinct(), new_run_folder(spark, "duplicates"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates, and one of rows with equal id and text.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own.
+    """
+    rows = write_and_reload(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "numbered"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), new_run_folder(spark, "near-duplicates"))
+    # Texts without words are in no group and only equal themselves.
+    blank = F.when(F.col("text").rlike(r"^[ \t-\r]*$"), F.col("text")).alias("blank")
+    ids = rows.select("_row", "doc_id", blank).join(found.withColumnRenamed("doc_id", "_row"), "_row")
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.col("blank")]
+    first = ids.groupBy(*(c.alias(f"g{i}") for i, c in enumerate(group))).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    dropped = found.select(F.col("doc_id").alias("_row")).join(first.select("first._row"), "_row", "left_anti")
+    dropped = write_and_reload(dropped, new_run_folder(spark, "duplicates"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from sparkrec.llm import chat_format, fingerprint, license_scan, lm_scores, mixing, near_duplicates, pieces, quality_classifier, quality_rules, secret_scan
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,6 +68,15 @@ def test_near_duplicates_equal_brute_force(spark, work):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_one_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    a, b, c = varied(21), varied(22), varied(23)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, ""), (3, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (None, c), (3, ""), (4, ""), (5, None)])
+
+
 def test_no_documents(spark, work):
     empty = documents(spark, ["x"]).filter("doc_id < 0")
     assert near_duplicates.near_duplicates(empty, work).count() == 0
