@@ -56,25 +56,29 @@ def _free_bases(parent: np.ndarray, symbol: np.ndarray, radix: int) -> np.ndarra
     """A base for each parent so that no two children share a place; ``parent`` is sorted and counts from 0."""
     counts = np.bincount(parent)
     first = np.cumsum(counts) - counts
-    bases = np.zeros(len(counts), dtype=np.int64)
+    bases = np.zeros(len(counts), dtype=np.int32)
     many = np.flatnonzero(counts > FEW)
     bases[many] = 1 + np.arange(len(many)) * radix
-    used = np.zeros(1 + (len(many) + 2) * radix + len(parent) * 3 // 2, dtype=bool)
+    used = np.zeros((len(many) + 3) * radix + len(parent) * 5 // 4, dtype=bool)
     used[0] = True
     used[(bases[parent] + symbol)[counts[parent] > FEW]] = True
     rng = np.random.default_rng(3)
     for size in range(FEW, 0, -1):
         left = np.flatnonzero(counts == size)
         while len(left):
-            # Try free places for the first child; a node moves in if all its places are free and nobody else's.
-            free = np.flatnonzero(~used[: len(used) - radix])
-            if len(free) < 2 * len(left):
+            free = np.flatnonzero(~used[radix : len(used) - radix]) + radix
+            if len(free) < len(left) * min(size, 2):
                 used = np.concatenate([used, np.zeros(len(used) // 2 + radix, dtype=bool)])
                 continue
-            children = symbol[first[left][:, None] + np.arange(size)]
-            start = rng.choice(free, len(left), replace=False) - children[:, 0]
+            if size == 1:
+                # An only child fits anywhere.
+                bases[left] = free[: len(left)] - symbol[first[left]]
+                break
+            # Try free places for the first child; a node moves in if all its places are free and nobody else's.
+            children = symbol[first[left][:, None] + np.arange(size)].astype(np.int32)
+            start = free[rng.integers(len(free), size=len(left))].astype(np.int32) - children[:, 0]
             places = start[:, None] + children
-            good = (start >= 0) & ~used[np.maximum(places, 0)].any(axis=1)
+            good = ~used[places].any(axis=1)
             order = np.flatnonzero(good)
             _, at, times = np.unique(places[order], return_inverse=True, return_counts=True)
             order = order[(times[at].reshape(-1, size) == 1).all(axis=1)]
@@ -88,18 +92,19 @@ def build(sequences: np.ndarray, members: int) -> DoubleArray:
     """A trie of the rows of ``sequences`` (numbers below ``members``, padded with ``ABSENT``)."""
     digits = 3
     radix_bits = max(1, -(-max(members - 1, 1).bit_length() // digits))
-    rows = sequences[np.lexsort(sequences.T[::-1])]
-    steps = np.concatenate([(rows >> (k * radix_bits)) & ((1 << radix_bits) - 1) for k in reversed(range(digits))], axis=1)
-    steps = steps.reshape(len(rows), digits, -1).transpose(0, 2, 1).reshape(len(rows), -1)
+    rows = sequences[np.lexsort(sequences.T[::-1])].astype(np.int32)
+    # Every member takes ``digits`` steps, the highest digit first.
+    steps = np.stack([(rows >> (k * radix_bits)) & ((1 << radix_bits) - 1) for k in reversed(range(digits))], axis=2).reshape(len(rows), -1).astype(np.uint16)
     there = np.repeat(rows != ABSENT, digits, axis=1)
     new = np.ones_like(there)
     new[1:] = np.logical_or.accumulate((steps[1:] != steps[:-1]) | (there[1:] != there[:-1]), axis=1)
     new &= there
     # Nodes are numbered level by level, the root first.
-    number = (np.cumsum(new, axis=0) + (1 + np.cumsum(new.sum(axis=0)) - new.sum(axis=0))) - 1
-    before = np.concatenate([np.zeros((len(rows), 1), dtype=np.int64), number[:, :-1]], axis=1)
-    level_first = np.nonzero(new.T)
-    parent, symbol = before.T[level_first], steps.T[level_first]
+    sizes = new.sum(axis=0)
+    number = np.zeros((len(rows), steps.shape[1] + 1), dtype=np.int32)
+    number[:, 1:] = np.cumsum(new, axis=0, dtype=np.int32) + (np.cumsum(sizes) - sizes)
+    before = number[:, :-1]
+    parent, symbol = before.T[new.T], steps.T[new.T]
     inner, compact = np.unique(parent, return_inverse=True)
     order = np.argsort(compact, kind="stable")
     bases = _free_bases(compact[order], symbol[order], 1 << radix_bits) if len(parent) else np.zeros(0, dtype=np.int64)
@@ -110,5 +115,5 @@ def build(sequences: np.ndarray, members: int) -> DoubleArray:
     check[place[1:]] = place[parent]
     ends = np.zeros(size, dtype=bool)
     last = there.sum(axis=1) - 1
-    ends[place[number[np.arange(len(rows)), last]]] = True
+    ends[place[number[np.arange(len(rows)), last + 1]]] = True
     return DoubleArray(base, check, ends, radix_bits, digits)

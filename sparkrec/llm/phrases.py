@@ -12,8 +12,8 @@ goes up by length:
 2. Neighbouring words that are all frequent, then triples of which both pairs are, are
    gathered by hash. Bit tables of fixed size tell tasks what is frequent; a bit that
    several phrases share lets more through, never less.
-3. The frequent ones become candidates. They are packed into double-array tries of
-   bounded size and broadcast one by one. NumPy moves all text positions through a
+3. The frequent runs become candidates. They are packed into double-array tries of
+   bounded size and broadcast, a few at a time. NumPy moves all text positions through a
    trie together, word by word, and counts the states they end in; Spark adds the
    counts of all tasks up.
 
@@ -24,6 +24,7 @@ frequent phrase gives no row.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.llm.corpus import prepare_session, read_corpus
-from sparkrec.llm.double_array import ABSENT, build
+from sparkrec.llm.double_array import ABSENT, DoubleArray, build
 from sparkrec.llm.words import FOLDED_BYTES, IS_SPACE, Texts, find_words, mix, text_pieces
 from sparkrec.storage import new_run_folder, write_and_reload
 
@@ -43,12 +44,17 @@ INSIDE = 50  # per cent of its uses that a phrase may have inside one longer can
 LISTED = 2000
 UNKNOWN = "und"
 
-# Bits of a table of frequent words or pairs (16 MB).
-TABLE_BITS = 27
-# Phrases in one trie.
-TRIE_PHRASES = 2_000_000
+# Bits of a table of frequent words or pairs (8 MB).
+TABLE_BITS = 26
+# Phrases in one trie, and tries that are broadcast together (about 6 MB each).
+TRIE_PHRASES = 350_000
+TRIES = 6
+# Texts are read in pieces of about this size.
+PIECE_BYTES = 1 << 18
 # Tasks add counts up in portions of this many rows before handing them over.
-HELD_ROWS = 1_000_000
+HELD_ROWS = 500_000
+# Counted phrases are read back from a trie in portions of this many.
+READ_BACK = 100_000
 
 IS_BREAK = np.zeros(256, dtype=bool)
 IS_BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -68,7 +74,7 @@ def spelled(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def keyed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """For portions of ``lang`` and ``text``: languages, texts, word places, a key for each word, and whether the next word follows it in its piece."""
     for batch in batches:
-        for rows, texts in text_pieces(batch, "text"):
+        for rows, texts in text_pieces(batch, "text", PIECE_BYTES):
             found = find_words(texts, IS_WORD)
             langs = pc.fill_null(rows.column("lang").cast(pa.string()), UNKNOWN).dictionary_encode()
             names = [lang.encode() for lang in langs.dictionary.to_pylist()]
@@ -151,39 +157,69 @@ def frequent_runs(docs: DataFrame, words: int, known: np.ndarray) -> DataFrame:
     return found.groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT).drop("n")
 
 
-def count_candidates(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Uses ``n`` of each of the ``candidates`` (word keys ``w1`` to ``w3``, null after the last), all in one trie."""
-    rows = candidates.select(*WORDS).toArrow()
-    keys = np.stack([pc.fill_null(rows.column(name), 0).to_numpy() for name in WORDS], axis=1)
-    there = np.stack([rows.column(name).is_valid().to_numpy() for name in WORDS], axis=1)
-    vocabulary = np.unique(keys[there])
-    trie = build(np.where(there, np.searchsorted(vocabulary, keys), ABSENT), len(vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, trie))
+def packed_tries(candidates: DataFrame, tries: int) -> DataFrame:
+    """The ``candidates`` (word keys ``w1`` to ``w3``, null after the last) spread over this many tries, each ``packed`` with the keys of its words."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        there = np.stack([table.column(name).is_valid().to_numpy() for name in WORDS], axis=1)
+        keys = np.stack([pc.fill_null(table.column(name), 0).to_numpy() for name in WORDS], axis=1)
+        vocabulary = np.unique(keys[there])
+        trie = build(np.where(there, np.searchsorted(vocabulary, keys), ABSENT), len(vocabulary))
+        return pa.table({"trie": table.column("trie")[:1], "packed": pa.array([pickle.dumps((vocabulary, trie))], pa.binary())})
+
+    spread = candidates.select(*WORDS, F.pmod(F.xxhash64(*WORDS), F.lit(tries)).cast("int").alias("trie"))
+    return spread.groupBy("trie").applyInArrow(pack, "trie int, packed binary")
+
+
+class Counter:
+    """Counts how often the phrases of one trie occur."""
+
+    def __init__(self, vocabulary: np.ndarray, trie: DoubleArray):
+        self.vocabulary, self.trie = vocabulary, trie
+        # One task never reads as many words as would pass 32 bits.
+        self.counts = np.zeros(len(trie.base), dtype=np.int32)
+        self.ended, self.held = [], 0
+
+    def add(self, keys: np.ndarray, follows: np.ndarray) -> None:
+        """Move all places of a text through the trie together, one word at a time."""
+        members = np.minimum(np.searchsorted(self.vocabulary, keys), len(self.vocabulary) - 1)
+        members = np.where(self.vocabulary[members] == keys, members, ABSENT)
+        at, states = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int32)
+        for _ in WORDS:
+            here, states = self.trie.step(states, members[at])
+            at = at[here]
+            self.ended.append(states)
+            self.held += len(states)
+            on = follows[at]
+            at, states = at[on] + 1, states[on]
+        if self.held > len(self.counts) // 2:
+            self.sum_up()
+
+    def sum_up(self) -> None:
+        self.counts += np.bincount(np.concatenate([np.zeros(0, np.int32), *self.ended]), minlength=len(self.counts)).astype(np.int32)
+        self.ended, self.held = [], 0
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        self.sum_up()
+        ended = np.flatnonzero((self.counts > 0) & self.trie.ends)
+        for at in range(0, len(ended), READ_BACK):
+            used = ended[at : at + READ_BACK]
+            phrases = self.trie.sequences(used, len(WORDS))
+            columns = {name: pa.array(self.vocabulary[phrases[:, i]], mask=phrases[:, i] == ABSENT) for i, name in enumerate(WORDS)}
+            yield from pa.table(columns | {"n": self.counts[used].astype(np.int64)}).to_batches()
+
+
+def count_phrases(docs: DataFrame, tries: list[tuple[np.ndarray, DoubleArray]]) -> DataFrame:
+    """Uses ``n`` of each phrase of the ``tries``, which come with the keys of their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(tries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, trie = shared.value
-        counts = np.zeros(len(trie.base), dtype=np.int64)
-        ended, size = [], 0
+        counters = [Counter(*trie) for trie in shared.value]
         for _, _, _, keys, follows in keyed_words(batches):
-            members = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
-            members = np.where(vocabulary[members] == keys, members, ABSENT)
-            at, states = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int32)
-            for _ in WORDS:
-                here, states = trie.step(states, members[at])
-                at = at[here]
-                ended.append(states)
-                size += len(states)
-                on = follows[at]
-                at, states = at[on] + 1, states[on]
-            if size > len(counts):
-                counts += np.bincount(np.concatenate(ended), minlength=len(counts))
-                ended, size = [], 0
-        if ended:
-            counts += np.bincount(np.concatenate(ended), minlength=len(counts))
-        used = np.flatnonzero((counts > 0) & trie.ends)
-        phrases = trie.sequences(used, len(WORDS))
-        columns = {name: pa.array(vocabulary[phrases[:, i]], mask=phrases[:, i] == ABSENT) for i, name in enumerate(WORDS)}
-        yield from pa.table(columns | {"n": counts[used]}).to_batches(HELD_ROWS)
+            for counter in counters:
+                counter.add(keys, follows)
+        for counter in counters:
+            yield from counter.found()
 
     found = docs.select("lang", "text").mapInArrow(run, ", ".join(f"{name} long" for name in [*WORDS, "n"]))
     return found.groupBy(*WORDS).agg(F.sum("n").alias("n"))
@@ -194,15 +230,17 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, work_path: str) -> DataF
     pairs = write_and_reload(frequent_runs(docs, 2, bit_table(words, F.col("w1"))), f"{work_path}/pairs")
     pair_key = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7))
     triples = frequent_runs(docs, 3, bit_table(pairs, pair_key))
-    every = words.select("w1").unionByName(pairs, allowMissingColumns=True).unionByName(triples, allowMissingColumns=True)
-    every = write_and_reload(every, f"{work_path}/candidates")
+    every = write_and_reload(pairs.unionByName(triples, allowMissingColumns=True), f"{work_path}/candidates")
     tries = -(-every.count() // TRIE_PHRASES)
-    for number in range(tries):
-        part = every.filter(F.pmod(F.xxhash64(*WORDS), F.lit(tries)) == number)
-        count_candidates(docs, part).write.mode("append").parquet(f"{work_path}/counts")
+    packed = write_and_reload(packed_tries(every, max(tries, 1)), f"{work_path}/tries")
+    for first in range(0, tries, TRIES):
+        some = packed.filter(F.col("trie").between(first, first + TRIES - 1)).select("packed").toLocalIterator()
+        count_phrases(docs, [pickle.loads(r.packed) for r in some]).write.mode("append").parquet(f"{work_path}/counts")
+    single = words.select(F.array("w1").alias("words"), "n")
     if not tries:
-        return every.select(F.array("w1").alias("words"), F.lit(0).cast("long").alias("n"))
-    return docs.sparkSession.read.parquet(f"{work_path}/counts").select(F.array_compact(F.array(*WORDS)).alias("words"), "n")
+        return single
+    counted = docs.sparkSession.read.parquet(f"{work_path}/counts")
+    return single.unionByName(counted.select(F.array_compact(F.array(*WORDS)).alias("words"), "n"))
 
 
 def collocations(docs: DataFrame, work_path: str, listed: int = LISTED) -> DataFrame:

@@ -140,8 +140,8 @@ def window_hashes(word_hashes: np.ndarray, first: np.ndarray, size: int, short_w
     return hashes, np.concatenate([[0], np.cumsum(runs)])
 
 
-def text_pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut a batch into pieces of about ``PIECE_BYTES`` of text; a longer text is a piece of its own.
+def text_pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut a batch into pieces of about ``size`` bytes of text; a longer text is a piece of its own.
 
     A null text counts as empty.
     """
@@ -151,6 +151,6 @@ def text_pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
     whole = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + PIECE_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
         yield batch.slice(at, to - at), Texts(whole[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
         at = to
