@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import catalog, prepare, profile, quality, versions
+from sparkrec.operators import catalog, prepare, profile, quality, similar, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
 from sparkrec.storage import new_run_folder, read_in_file_order, read_table, write_and_reload
@@ -140,6 +140,11 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_products_json(spark, f"{run}/products", products.schema)
 
 
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items most often liked by the same users, for every item of the ratings dump."""
+    return similar.similar_items(read_table(spark, data_dir, "rating_events"), new_run_folder(spark, "similar_items"))
+
+
 def public_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows built from the ratings dump and its item list."""
     from sparkrec.operators import features as feat

@@ -379,3 +379,20 @@ SELECT product_id, catalog_rows, distinct_rows, coalesce(interactions, 0) AS int
        coalesce(interactions, 0) * (catalog_rows - 1) AS surplus_rows
 FROM repeated LEFT JOIN matched USING (product_id)
 """
+
+SIMILAR_ITEMS = """
+WITH likes AS (SELECT DISTINCT user_id, item_id FROM rating_events WHERE rating >= 4),
+sizes AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS common_users
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, common_users / (s.n + t.n - common_users) AS similarity
+  FROM pairs p JOIN sizes s ON s.item_id = p.item_id JOIN sizes t ON t.item_id = p.similar_item_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS rank,
+       similar_item_id, similarity, common_users
+FROM scored QUALIFY rank <= 5
+"""

@@ -65,4 +65,5 @@ def oracle_queries() -> dict[str, str]:
         "point_in_time_features": q.POINT_IN_TIME_FEATURES,
         "feature_drift": q.FEATURE_DRIFT,
         "catalog_key_check": q.CATALOG_KEY_CHECK,
+        "similar_items": q.SIMILAR_ITEMS,
     }
