@@ -83,7 +83,7 @@ def build_catalog(items: DataFrame, interactions: DataFrame) -> DataFrame:
 def payload_error(payload: Column) -> Column:
     """Why a catalog payload cannot be used, or NULL.
 
-    ``no_products``: not a JSON object, no ``products`` key, or a value that is
+    ``fetch_failed``: there is no payload. ``no_products``: not a JSON object, no ``products`` key, or a value that is
     not a non-empty array. ``missing_field``: an element lacks a required key
     (a key holding null is present).
     """
@@ -97,7 +97,7 @@ def payload_error(payload: Column) -> Column:
         lambda e: F.size(F.array_except(required, F.coalesce(F.json_object_keys(e), F.array().cast("array<string>")))) == 0,
     )
     no_products = keys.isNull() | ~F.array_contains(keys, "products") | (F.coalesce(length, F.lit(0)) == 0)
-    return F.when(no_products, F.lit("no_products")).when(~F.coalesce(complete, F.lit(False)), F.lit("missing_field"))
+    return F.when(payload.isNull(), F.lit("fetch_failed")).when(no_products, F.lit("no_products")).when(~F.coalesce(complete, F.lit(False)), F.lit("missing_field"))
 
 
 def normalize_api_products(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:

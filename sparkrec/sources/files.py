@@ -7,6 +7,8 @@ quality checks.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
 LATIN_1 = "ISO-8859-1"
 # The CSV writer trims values unless told otherwise; landed text must stay exact.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Records in one JSON file, which a reader takes in whole.
+JSON_RECORDS = 100_000
+LINES_PER_BATCH = 10_000
 # Event times are landed in the layout that they are read back from.
 EVENT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -59,23 +64,37 @@ def read_products_json(spark: SparkSession, path: str, schema: T.StructType = PR
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def _json_arrays(batches):
-    records: list[str] = []
-    for pdf in batches:
-        records.extend(pdf["r"].tolist())
-    if records:
-        yield pd.DataFrame({"value": ["[\n  " + ",\n  ".join(records) + "\n]"]})
+def _array_lines(records, per_file: int):
+    """The lines of indented JSON arrays of at most ``per_file`` records each."""
+    waiting, count = None, 0
+    for record in records:
+        if waiting is None:
+            yield "["
+        elif count < per_file:
+            yield f"  {waiting},"
+        else:
+            yield from (f"  {waiting}", "]", "[")
+            count = 0
+        waiting, count = record, count + 1
+    if waiting is not None:
+        yield from (f"  {waiting}", "]")
+
+
+def _line_batches(batches, per_file: int):
+    lines = _array_lines((record for pdf in batches for record in pdf["r"]), per_file)
+    while some := list(islice(lines, LINES_PER_BATCH)):
+        yield pd.DataFrame({"value": some})
 
 
-def write_json_array(df: DataFrame, path: str) -> None:
-    """Write each partition as one indented JSON array of records; NULL fields are written as null.
+def write_json_array(df: DataFrame, path: str, per_file: int = JSON_RECORDS) -> None:
+    """Write indented JSON arrays of records, at most ``per_file`` in a file; NULL fields are written as null.
 
-    A partition's records become a single text value, so a partition must fit
-    in a task's memory -- the same bound as buffering it for the write.
+    Records pass through as lines, so neither a task nor a later reader holds more than one file's records.
     """
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    arrays = df.select(record.alias("r")).mapInPandas(_json_arrays, "value string")
-    arrays.write.mode("overwrite").text(path)
+    lines = df.select(record.alias("r")).mapInPandas(lambda batches: _line_batches(batches, per_file), "value string")
+    # A full array has a line for each bracket besides its records, so a new file begins with a new array.
+    lines.write.mode("overwrite").option("maxRecordsPerFile", per_file + 2).text(path)
 
 
 def read_feature_csv(spark: SparkSession, path: str, schema: T.StructType = FEATURE_TABLE) -> DataFrame:

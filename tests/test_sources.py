@@ -1,6 +1,8 @@
 """Round trips through the landed file formats, the landing layout and the page fetcher."""
 
 import datetime as dt
+import io
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,15 @@ def test_json_array_round_trip(spark, tmp_path):
     assert sorted(files.read_products_json(spark, str(tmp_path / "p")).collect()) == sorted(products.collect())
 
 
+def test_json_arrays_are_bounded_and_valid(spark, tmp_path):
+    for rows, per_file in ((0, 3), (1, 3), (6, 3), (7, 3), (10, 1), (25_000, 12_000)):
+        path = tmp_path / f"{rows}-{per_file}"
+        files.write_json_array(spark.range(rows).coalesce(1), str(path), per_file=per_file)
+        arrays = [json.loads(f.read_text()) for f in sorted(path.glob("part-*")) if f.stat().st_size]
+        assert [r["id"] for a in arrays for r in a] == list(range(rows))
+        assert len(arrays) == -(-rows // per_file) and all(len(a) <= per_file for a in arrays)
+
+
 def test_date_partitioned_rerun_replaces_only_that_day(spark, tmp_path):
     df = spark.range(5).select(F.col("id").cast("string").alias("v"))
     root = str(tmp_path / "land")
@@ -98,6 +109,20 @@ def test_fetch_pages_and_retries(spark, tmp_path):
     assert waits == [2.0, 4.0]
 
 
+def test_requests_carry_headers(monkeypatch):
+    sent = []
+
+    def answer(request, timeout):
+        sent.append(dict(request.header_items()))
+        return io.BytesIO(b"{}")
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", answer)
+    rest.fetch_text("http://catalog.example/products")
+    rest.fetch_text("http://catalog.example/products", headers={"User-Agent": "shop", "X-Key": "k"})
+    assert sent[0]["User-agent"] == "sparkrec"
+    assert sent[1]["User-agent"] == "shop" and sent[1]["X-key"] == "k"
+
+
 def test_catalog_pages_source(spark, tmp_path):
     pages = []
     for n in range(3):
