@@ -2,21 +2,28 @@
 
 Layout under a store root::
 
-    live/                      the live feature table (what ``latest`` reads)
-    versions/version=<V>/      one full copy per saved version
-    registry/                  one appended row per save
-
-A save writes the copy first and appends the registry row last, so readers
-that start from the registry never see a version whose copy is incomplete.
-Saving a version again replaces its copy and adds a registry row.
+    live/save=<S>/bucket=<B>/                  the live feature table (what ``latest`` reads)
+    versions/version=<V>/save=<S>/bucket=<B>/  full copies of saved versions
+    commits/                                   which save is the current one
+    registry/                                  one appended row per save
+
+Every save goes into a folder of its own and counts only once its row in ``commits``
+is there. So a save that fails halfway leaves the earlier copy as it was, and readers
+never see a part of one. Saving a version again replaces its copy for all readers and
+adds a registry row; the earlier save's files stay until someone removes them.
+
+Rows are bucketed by user and sorted within a bucket, so a lookup reads only the
+buckets of the users it asks for.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +37,9 @@ REGISTRY_SCHEMA = (
     "version string, saved_at timestamp, row_count bigint, feature_columns array<string>, "
     "latest_path string, versioned_path string"
 )
+COMMIT_SCHEMA = "version string, path string, number bigint"
+# Parts that a copy is bucketed into by user.
+BUCKETS = 32
 LOOKUP_VALUES = [
     "row_seq", "rating", "price_scaled", "popularity_scaled", "category_code",
     "user_activity_frequency", "user_avg_rating", "item_avg_rating", "item_popularity",
@@ -40,6 +50,10 @@ class UnknownVersionError(KeyError):
     """A requested feature version is neither live nor registered."""
 
 
+def bucket_of(user_id: Column) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(BUCKETS)).cast("int")
+
+
 def version_name(saved_at: datetime) -> str:
     return "v" + saved_at.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S")
 
@@ -50,6 +64,7 @@ class FeatureStore:
         self.root = root.rstrip("/")
         self.live_path = f"{self.root}/live"
         self.registry_path = f"{self.root}/registry"
+        self.commits_path = f"{self.root}/commits"
 
     def version_path(self, version: str) -> str:
         escaped = PATH_SPECIAL.sub(lambda c: f"%{ord(c[0]):02X}", version)
@@ -57,9 +72,30 @@ class FeatureStore:
 
     # ------------------------------------------------------------- writes
 
+    def _store(self, features: DataFrame, version: str, folder: str) -> str:
+        """Write a save below ``folder`` and make it the current one of ``version`` ('' is the live table)."""
+        path = f"{folder}/save={uuid.uuid4().hex}"
+        rows = features.withColumn("bucket", bucket_of(F.col("user_id"))).repartition("bucket").sortWithinPartitions("bucket", "user_id", "product_id")
+        rows.write.partitionBy("bucket").parquet(path)
+        literal_rows(self.spark, [(version, path, time.time_ns())], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        return path
+
+    def _current(self) -> dict[str, str]:
+        """The folder of each version's current save."""
+        if not path_exists(self.spark, self.commits_path):
+            return {}
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        # One row for each saved version.
+        return dict(commits.groupBy("version").agg(F.max_by("path", "number")).collect())
+
     def write_live(self, features: DataFrame) -> DataFrame:
-        features.write.mode("overwrite").parquet(self.live_path)
-        return self.spark.read.parquet(self.live_path)
+        """Replace the live table and return it."""
+        self._store(features, "", self.live_path)
+        return self.read()
+
+    def copy(self, features: DataFrame, version: str) -> str:
+        """Replace the copy of ``version`` without registering a save; returns its folder."""
+        return self._store(features.select("row_seq", *FEATURE_COLUMNS), version, self.version_path(version))
 
     def seed_registry(self, registry: DataFrame) -> None:
         """Append existing registry rows (for example from another store) to this store's registry."""
@@ -72,8 +108,7 @@ class FeatureStore:
         """Save a full copy under ``version`` and append its registry row; returns that row."""
         saved_at = saved_at or datetime.now(timezone.utc)
         version = version or version_name(saved_at)
-        path = self.version_path(version)
-        features.select("row_seq", *FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
+        path = self.copy(features, version)
         rows = self.spark.read.parquet(path).count()
         row = literal_rows(self.spark, 
             [(version, saved_at, rows, list(FEATURE_COLUMNS), self.live_path, path)], REGISTRY_SCHEMA
@@ -91,16 +126,24 @@ class FeatureStore:
     def read(self, version: str | None = None) -> DataFrame:
         """The live table for None, '' or 'latest'; a saved copy for a registered version."""
         if version is None or version in LIVE_ALIASES:
-            return self.spark.read.parquet(self.live_path)
+            return self.live_rows().drop("bucket")
         known = self.registry().filter(F.col("version") == version).limit(1).count()
-        if not known:
+        path = self._current().get(version)
+        if not known or not path:
             raise UnknownVersionError(version)
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(path).drop("bucket")
+
+    def live_rows(self) -> DataFrame:
+        """The live table with its ``bucket``, a partition column like those of :meth:`versioned_rows`."""
+        return self.spark.read.parquet(self._current()[""])
 
     def versioned_rows(self) -> DataFrame:
-        """Every saved copy with its ``version`` (a partition column, so filters prune folders)."""
-        schema = T.StructType(FEATURE_TABLE.fields + [T.StructField("version", T.StringType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/versions")
+        """The current copy of every saved version with ``version`` and ``bucket``, partition columns that filters prune folders by."""
+        schema = T.StructType(FEATURE_TABLE.fields + [T.StructField("version", T.StringType()), T.StructField("bucket", T.IntegerType())])
+        paths = [path for version, path in self._current().items() if version]
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/versions").parquet(*paths)
 
 
 def feature_versions(registry: DataFrame) -> DataFrame:
@@ -148,7 +191,8 @@ def lookup_features(requests: DataFrame, registry: DataFrame, live: DataFrame, v
     """Answer (request_id, user_id, product_id, version) requests.
 
     ``live`` is the live feature table and ``versioned`` every saved copy with
-    a ``version`` column. The first row (lowest ``row_seq``) of the exact user
+    a ``version`` column. Where they have a ``bucket`` (as in a store), only the requested
+    users' buckets are read. The first row (lowest ``row_seq``) of the exact user
     and product in the resolved version gives status ``found``; no row gives
     ``not_found``; an unknown version gives ``version_not_found``.
     """
@@ -156,9 +200,18 @@ def lookup_features(requests: DataFrame, registry: DataFrame, live: DataFrame, v
     req = requests.join(kinds, requests["version"].eqNullSafe(kinds["_v"]), "left").drop("_v")
     # Live rows carry the key '', which no saved version can use because '' reads the live table.
     req = req.withColumn("_key", F.when(F.col("kind") == "live", F.lit("")).otherwise(F.col("version")))
-    cols = ["user_id", "product_id", *LOOKUP_VALUES]
-    rows = live.select(F.lit("").alias("_key"), *cols).unionByName(versioned.select(F.col("version").alias("_key"), *cols))
     wanted = req.filter(F.col("kind") != "unknown").select("request_id", "_key", "user_id", "product_id")
+    # At most one row for each saved version and bucket.
+    places = wanted.select("_key", bucket_of(F.col("user_id")).alias("bucket")).distinct().collect()
+
+    def asked(rows: DataFrame, keys: set[str]) -> DataFrame:
+        buckets = sorted({p.bucket for p in places if p._key in keys})
+        return rows.filter(F.col("bucket").isin(buckets)) if "bucket" in rows.columns else rows
+
+    cols = ["user_id", "product_id", *LOOKUP_VALUES]
+    saved = {p._key for p in places if p._key}
+    versioned = asked(versioned.filter(F.col("version").isin(sorted(saved))), saved)
+    rows = asked(live, {""}).select(F.lit("").alias("_key"), *cols).unionByName(versioned.select(F.col("version").alias("_key"), *cols))
     matches = wanted.join(rows, on=["_key", "user_id", "product_id"], how="inner")
     first = matches.groupBy("request_id").agg(F.min(F.struct(*LOOKUP_VALUES)).alias("f"))
     out = req.join(first, on="request_id", how="left")

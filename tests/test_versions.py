@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrec.operators import quality, versions
 from sparkrec.schemas import FEATURE_TABLE
@@ -19,6 +20,44 @@ def test_version_names_with_special_characters_come_back(spark, tmp_path):
     assert [store.read(name).count() for name in names] == [1, 2, 3]
 
 
+def _features(spark, users, rating):
+    rows = [(i, u, "p", rating, *[None] * (len(FEATURE_TABLE.fields) - 4)) for i, u in enumerate(users)]
+    return spark.createDataFrame(rows, FEATURE_TABLE)
+
+
+def test_a_failed_save_leaves_the_earlier_copy(spark, tmp_path):
+    store = versions.FeatureStore(spark, str(tmp_path / "store"))
+    users = [f"u{i}" for i in range(50)]
+    store.write_live(_features(spark, users, 1.0))
+    store.save(_features(spark, users, 1.0), version="v1")
+    fails = F.when(F.col("user_id") == "u7", F.raise_error(F.lit("made to fail"))).otherwise(F.col("price_scaled"))
+    broken = _features(spark, users, 2.0).withColumn("price_scaled", fails.cast("double"))
+    for save in (store.write_live, lambda rows: store.save(rows, version="v1")):
+        with pytest.raises(Exception, match="made to fail"):
+            save(broken)
+    for rows in (store.read(), store.read("v1"), store.versioned_rows()):
+        assert [tuple(r) for r in rows.groupBy("rating").count().collect()] == [(1.0, 50)]
+    assert store.registry().count() == 1
+    store.save(_features(spark, users[:3], 3.0), version="v1")
+    assert store.read("v1").count() == store.versioned_rows().filter("rating = 3").count() == 3
+
+
+def test_lookups_read_only_the_buckets_they_need(spark, tmp_path):
+    store = versions.FeatureStore(spark, str(tmp_path / "store"))
+    users = [f"u{i}" for i in range(200)]
+    for version in ("v1", "v2"):
+        store.save(_features(spark, users, 1.0), version=version)
+    store.write_live(_features(spark, users, 2.0))
+    requests = spark.createDataFrame([(1, "u5", "p", "v1"), (2, "u5", "q", "v1"), (3, "u6", "p", None)], "request_id long, user_id string, product_id string, version string")
+    found = versions.lookup_features(requests, store.registry(), store.live_rows(), store.versioned_rows())
+    assert {r.request_id: (r.status, r.rating) for r in found.collect()} == {1: ("found", 1.0), 2: ("not_found", None), 3: ("found", 2.0)}
+    plan = found._jdf.queryExecution().toString()
+    bucket = {u: spark.range(1).select(versions.bucket_of(F.lit(u))).first()[0] for u in ("u5", "u6")}
+    filters = [line for line in plan.splitlines() if "FileScan" in line and "PartitionFilters" in line and "bucket" in line]
+    assert any(f"= {bucket['u5']})" in line and "= v1)" in line for line in filters)
+    assert any(f"= {bucket['u6']})" in line for line in filters)
+
+
 def test_drift_needs_two_registered_versions(spark):
     when = dt.datetime(2026, 7, 1)
     registry = spark.createDataFrame([("v1", when), ("v2", when), ("v1", when)], "version string, saved_at timestamp")
