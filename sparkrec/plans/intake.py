@@ -16,7 +16,7 @@ from sparkrec.operators import catalog, prepare, profile, quality, similar, vers
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
 from sparkrec.storage import new_run_folder, read_in_file_order, read_table, write_and_reload
-from sparkrec.streaming import catalog_stream, daily_items
+from sparkrec.streaming import catalog_stream, compaction, daily_items
 
 # Fixed clock of the batch jobs, so reruns land in the same partitions.
 BATCH_TIME = datetime(2026, 7, 17, 9, 0, tzinfo=timezone.utc)
@@ -360,3 +360,10 @@ def stream_daily_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     query = daily_items.start(spark, f"{data_dir.rstrip('/')}/interaction_log[.]parquet", schema, root, available_now=True)
     query.awaitTermination()
     return daily_items.daily_lists(spark, root)
+
+
+def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of the landed catalog polls; one row per day with what holds it now."""
+    table = catalog_stream.landed_table(spark, _run_stream(spark, data_dir, "compact_snapshots"))
+    table.merge()
+    return compaction.days(table)

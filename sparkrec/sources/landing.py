@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators import catalog
 from sparkrec.sources import files
-from sparkrec.storage import literal_rows, path_exists
+from sparkrec.storage import append_once, literal_rows, path_exists
 
 MANIFEST_SCHEMA = "run_id bigint, ingested_at timestamp, source string, path string"
 INTERACTIONS_SOURCE = "ratings"
@@ -50,7 +50,7 @@ def landed_folder(root: str, source: str, ingested_at: datetime) -> str:
 
 
 def append_manifest(spark: SparkSession, manifest_path: str, run_id: int, ingested_at: datetime, landed: DataFrame) -> DataFrame:
-    """Append one row per distinct landed (source, path) for ``run_id``; a run id already present adds nothing."""
+    """Append one row per distinct landed (source, path) for ``run_id``; a run id already present adds nothing, also if two runs append it at the same time."""
     rows = landed.select("source", "path").distinct().select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
@@ -60,7 +60,7 @@ def append_manifest(spark: SparkSession, manifest_path: str, run_id: int, ingest
     if path_exists(spark, manifest_path):
         done = spark.read.parquet(manifest_path).select("run_id").distinct()
         rows = rows.join(done, on="run_id", how="left_anti")
-    rows.write.mode("append").parquet(manifest_path)
+    append_once(rows, manifest_path, str(run_id))
     return spark.read.parquet(manifest_path)
 
 

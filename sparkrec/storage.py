@@ -7,9 +7,11 @@ that survive executor loss, which in-memory checkpoints would not.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -72,17 +74,14 @@ def read_in_file_order(spark: SparkSession, folder: str, name: str) -> DataFrame
     Places count through the files in name order. They are taken from the files
     themselves, so splitting or spreading the scan doesn't change them.
     """
+    from sparkrec.operators.ordering import with_total_before
     from sparkrec.session import configure
 
     path = f"{folder.rstrip('/')}/{name}.parquet"
     rows = configure(spark).read.parquet(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    # One row for each file.
-    sizes = rows.groupBy("_file").agg(F.max("_row") + 1).orderBy("_file").collect()
-    starts, total = [], 0
-    for file, size in sizes:
-        starts.append((file, total))
-        total += size
-    placed = rows.join(literal_rows(spark, starts, "_file string, _start bigint"), "_file").withColumn("row_seq", F.col("_start") + F.col("_row"))
+    sizes = rows.groupBy("_file").agg((F.max("_row") + 1).alias("_size"))
+    starts = with_total_before(sizes, [F.col("_file")], F.col("_size")).select("_file", F.col("before").alias("_start"))
+    placed = rows.join(starts, "_file").withColumn("row_seq", F.col("_start") + F.col("_row"))
     return spread_small_scan(placed.drop("_file", "_row", "_start"), path)
 
 
@@ -130,3 +129,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def append_once(rows: DataFrame, path: str, key: str) -> None:
+    """Add ``rows``, a few, to the table at ``path`` unless rows with this ``key`` were added before.
+
+    The rows become one file named after the key, which takes its place in a single step. Of
+    two writers that add the same key at the same time, one adds its rows and the other none.
+    """
+    if rows.isEmpty():
+        return
+    spark = rows.sparkSession
+    gateway, jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    aside = f"{path}/_adding-{uuid.uuid4().hex}"
+    rows.coalesce(1).write.parquet(aside)
+    folder = hadoop.Path(aside)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = folder.getFileSystem(conf)
+    (written,) = fs.globStatus(hadoop.Path(f"{aside}/part-*"))
+    name = hashlib.sha256(key.encode()).hexdigest()[:32]
+    keep_existing = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(written.getPath(), hadoop.Path(f"{path}/once-{name}.parquet"), keep_existing)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+    finally:
+        fs.delete(folder, True)

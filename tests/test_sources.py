@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,18 @@ def test_manifest_append_is_idempotent_and_latest_batch(spark, tmp_path):
     assert latest == {"ratings": (2, "r/2"), "api": (1, "a/1")}
 
 
+def test_concurrent_appends_of_one_run_keep_one(spark, tmp_path):
+    path = str(tmp_path / "manifest")
+    when = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    landed = lambda n: spark.createDataFrame([("ratings", f"r{n}"), ("api", f"a{n}")], "source string, path string")
+    landing.append_manifest(spark, path, 1, when, landed(0))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: landing.append_manifest(spark, path, 2, when, landed(n)), range(4)))
+    rows = spark.read.parquet(path).filter("run_id = 2").collect()
+    assert sorted(r.source for r in rows) == ["api", "ratings"] and len({r.path[1:] for r in rows}) == 1
+    assert spark.read.parquet(path).count() == 4 and not list((tmp_path / "manifest").glob("_adding*"))
+
+
 def test_fetch_pages_and_retries(spark, tmp_path):
     page = tmp_path / "page.json"
     page.write_text('{"products": [{"id": 1}]}\n', encoding="utf-8")
