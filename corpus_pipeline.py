@@ -21,10 +21,19 @@ from sparkrec.llm.secret_scan import redact
 from sparkrec.storage import new_run_folder, write_and_reload
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scorer, _ = train(docs)
-    return with_scores(docs, scorer, "_quality").filter(good_enough(F.col("_quality"))).drop("_quality")
+    score = unused_name(docs, "quality_score")
+    return with_scores(docs, scorer, score).filter(good_enough(F.col(score))).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,17 +41,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Ids may repeat or be null, so rows are told apart by a number of their own.
     """
-    rows = write_and_reload(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_folder(spark, "numbered"))
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), new_run_folder(spark, "near-duplicates"))
+    number = unused_name(docs, "row_number")
+    rows = write_and_reload(docs.withColumn(number, F.monotonically_increasing_id()), new_run_folder(spark, "numbered"))
+    found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), new_run_folder(spark, "near-duplicates"))
     # Texts without words are in no group and only equal themselves.
     blank = F.when(F.col("text").rlike(r"^[ \t-\r]*$"), F.col("text")).alias("blank")
-    ids = rows.select("_row", "doc_id", blank).join(found.withColumnRenamed("doc_id", "_row"), "_row")
+    ids = rows.select(F.col(number).alias("_row"), "doc_id", blank).join(found.withColumnRenamed("doc_id", "_row"), "_row")
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.col("blank")]
     first = ids.groupBy(*(c.alias(f"g{i}") for i, c in enumerate(group))).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     dropped = found.select(F.col("doc_id").alias("_row")).join(first.select("first._row"), "_row", "left_anti")
     dropped = write_and_reload(dropped, new_run_folder(spark, "duplicates"))
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    return rows.join(dropped.withColumnRenamed("_row", number), number, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +67,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids in place of texts."""
+    """Piece ids in place of texts; the documents must not have a column ``pieces`` yet."""
+    if "pieces" in (c.lower() for c in docs.columns):
+        raise ValueError("the documents already have a column named pieces, which would be overwritten")
     return with_pieces(docs, read_vocabulary()).drop("text")
 
 
