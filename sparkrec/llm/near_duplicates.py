@@ -41,6 +41,8 @@ SIMILARITY = 80  # per cent
 HASHES = 70
 BAND_VALUES = 5
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
+# Set sizes of one class differ by up to this much (as a difference of logarithms).
+SIZE_STEP = 0.04
 # Sets are hashed in runs of this many shingles, which fit a processor's cache.
 RUN = 2048
 
@@ -114,22 +116,43 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.filter(similar_enough(shared, F.size("set_of_a"), F.size("set_of_b"), similarity)).select("a", "b")
 
 
-def rare_shingle_pairs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of documents of different components that can be similar enough, each with one from outside.
+def rare_shingle_meetings(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Documents of different components, at least one of them from outside, that share one of their rarest shingles.
 
     ``members`` has ``doc_id``, ``component`` and ``outside``. Shingles are put in one
-    order, rarest first. Sets that overlap enough share a shingle within the first few
-    of both, and from the first shared one on, both must have enough left to share.
+    order, rarest first. Two sets that overlap enough share a shingle within the first few
+    of both. The smaller set can miss the fewer shingles the larger its partner is, so it
+    lists its first few anew for each class of partner sizes. Pages with a common menu and
+    texts of their own thus only meet if the menu makes them similar enough.
     """
     size, place = F.col("size"), F.col("place")
     listed = members.join(sets, "doc_id").select("doc_id", "component", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
     order = Window.partitionBy("doc_id").orderBy("documents", "shingle")
     ranked = listed.join(spread, "shingle").withColumn("place", F.row_number().over(order) - 1)
-    ranked = ranked.filter(100 * place <= 100 * size - similarity * size).select("shingle", "doc_id", "component", "outside", "size", "place")
-    a = ranked.filter("outside").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "place")))
-    left = F.least(F.col("size_a") - F.col("place_a"), size - place)
-    met = a.join(ranked, "shingle").filter(F.col("component_a") != F.col("component")).filter(similar_enough(left, F.col("size_a"), size, similarity))
+    ranked = ranked.filter(100 * place <= 100 * size - similarity * size)
+
+    class_of = lambda x: F.floor(F.log(x) / SIZE_STEP)
+    # Rounded down, so that no size of the class lies below it.
+    least_size = lambda c: F.greatest(size.cast("long"), F.floor(F.exp(c * SIZE_STEP) * (1 - 1e-9)))
+    within_first = lambda c: (100 + similarity) * place <= (100 + similarity) * size - similarity * (size + least_size(c))
+    classes = F.filter(F.sequence(class_of(size), class_of(size * 100 / similarity + 1)), within_first)
+    # Partners are sought by size class and by whether they are from outside. Those from outside seek both kinds.
+    group = lambda c, outside: 2 * c + F.when(outside, 1).otherwise(0)
+    from_outside = F.transform(classes, lambda c: group(c, F.lit(True)))
+    others = F.transform(classes, lambda c: group(c, F.lit(False)))
+    sought = F.when(F.col("outside"), F.concat(from_outside, others)).otherwise(from_outside)
+
+    smaller = ranked.select("shingle", F.explode(sought).alias("partners"), *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "place")))
+    larger = ranked.select("shingle", group(class_of(size), F.col("outside")).alias("partners"), "doc_id", "component", "size", "place")
+    return smaller.join(larger, ["shingle", "partners"]).filter((F.col("component_a") != F.col("component")) & (F.col("size_a") <= size))
+
+
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The meetings after whose shared shingle both sets have enough left to share, as pairs (``a``, ``b``)."""
+    met = rare_shingle_meetings(members, sets, similarity)
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    met = met.filter(similar_enough(left, F.col("size_a"), F.col("size"), similarity))
     return met.select(F.greatest("doc_id_a", "doc_id").alias("a"), F.least("doc_id_a", "doc_id").alias("b")).distinct()
 
 

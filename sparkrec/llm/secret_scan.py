@@ -45,6 +45,8 @@ OPENSSH = b"openssh-key-v1\0"
 # A dotted segment and, looking ahead, the two after it.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]+)(?=(\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*))")
 
+HEADER = re.compile(r'\{\s*"')
+
 # Shortest run of unbroken characters that can hold a span without ':' or '='.
 LONG_RUN = 16
 _RUN = np.zeros(256, dtype=bool)
@@ -113,6 +115,19 @@ def is_pem_key(body: str) -> bool:
     return any(is_private_key(decode64("".join(x[len(sign) :] for x in lines))) for sign in LINE_SIGNS if all(x.startswith(sign) for x in lines))
 
 
+def key_size(head: bytes) -> int:
+    """The size in bytes that the first bytes of a DER private key state, or 0 if no such key starts like this.
+
+    Every such key is a sequence of under 64 KB that begins with a version number of one byte.
+    """
+    if len(head) < 7 or head[0] != SEQUENCE:
+        return 0
+    width = max(head[1] - 0x80, 0)
+    if head[1] == 0x80 or width > 2 or head[2 + width : 4 + width] != bytes([INTEGER, 1]):
+        return 0
+    return 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+
+
 def key_span(text: str, first: re.Match) -> tuple[int, int] | None:
     """The span of a private key that starts with the matched line and may go on over the next ones."""
     start = first.start()
@@ -124,12 +139,11 @@ def key_span(text: str, first: re.Match) -> tuple[int, int] | None:
             continue
         body, end = encoded[len(sign) :], first.end()
         hexed = re.fullmatch(r"[0-9a-fA-F]+", body) and body.startswith("30")
-        head = bytes.fromhex(body[:12]) if hexed else decode64(body[:24])
-        if head[:1] == b"\x30":
-            # The first bytes tell the key's length, and so how many characters to gather.
-            width = max(head[1] - 0x80, 0)
-            size = 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+        head = bytes.fromhex(body[:24]) if hexed else decode64(body[:24])
+        if size := key_size(head):
             wanted = size * 2 if hexed else -(-size * 4 // 3)
+            if wanted > len(text) - start:
+                continue
         elif head.startswith(OPENSSH):
             wanted = None
         else:
@@ -159,19 +173,48 @@ def is_token_header(segment: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def ends_with_object(text: str, start: int) -> bool:
+    """Whether a JSON object reaches from ``start`` to the end of the text.
+
+    Parses ever longer stretches, so a false start costs no more than the part that looks right.
+    """
+    length = 256
+    while True:
+        stretch = text[start : start + length]
+        try:
+            json.loads(stretch)
+            return start + length >= len(text)
+        except json.JSONDecodeError as error:
+            cut_off = error.msg.startswith("Unterminated string") or error.pos > len(stretch) - 12
+            if start + length >= len(text) or not cut_off or error.msg == "Extra data":
+                return False
+        except RecursionError:
+            return False
+        length *= 2
+
+
+def header_start(segment: str) -> int | None:
+    """Where in a dotted token's first segment its header begins; other characters may stand before it."""
+    starts = []
+    for shift in range(4):
+        # Four characters hold three bytes, so each shift shows the headers that begin at every fourth character.
+        decoded = decode64(segment[shift:]).decode("latin-1")
+        starts += [(shift + m.start() // 3 * 4, m.start(), decoded) for m in HEADER.finditer(decoded) if m.start() % 3 == 0]
+    for start, at, decoded in sorted(starts, key=lambda x: x[0]):
+        if ends_with_object(decoded, at) and is_token_header(segment[start:]):
+            return start
+    return None
+
+
 def token_spans(text: str) -> list[tuple[int, int]]:
-    """Signed tokens; each starts at the first 'ey' of its segment from which a header can be read."""
+    """Signed tokens; each starts where the first header of its segment can be read."""
     spans: list[tuple[int, int]] = []
     for m in TOKEN.finditer(text):
         if spans and m.start() < spans[-1][1]:
             continue
-        # A header ends with a brace, so most starts are ruled out by their last characters.
-        ends = [decode64(m[1][-4 - k :]) for k in range(4)]
-        closed = [bool(end) and end.rstrip()[-1:] in (b"", b"}") for end in ends]
-        for start in re.finditer("ey", m[1]):
-            if closed[(len(m[1]) - start.start()) % 4] and is_token_header(m[1][start.start() :]):
-                spans.append((m.start() + start.start(), m.end(2)))
-                break
+        start = header_start(m[1])
+        if start is not None:
+            spans.append((m.start() + start, m.end(2)))
     return spans
 
 
@@ -181,10 +224,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     keys = [m.span() for m in PEM.finditer(text) if is_pem_key(m[1])]
-    for m in ENCODED.finditer(text):
-        if not any(a <= m.start() < b for a, b in keys) and (span := key_span(text, m)):
-            keys.append(span)
     found += [("key", *span) for span in keys]
+    behind = 0
+    for m in ENCODED.finditer(text):
+        while keys and keys[0][1] <= m.start():
+            keys.pop(0)
+        if m.start() >= behind and not (keys and keys[0][0] <= m.start()) and (span := key_span(text, m)):
+            found.append(("key", *span))
+            behind = span[1]
     found += [("token", *span) for span in token_spans(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

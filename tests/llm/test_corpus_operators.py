@@ -5,6 +5,7 @@ import json
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,58 @@ def test_near_duplicates_equal_brute_force(spark, work):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pages_with_a_common_menu_meet_only_if_it_makes_them_similar(spark):
+    menu = range(1000, 1080)
+
+    def meetings(pages):  # each page has the menu and 25 to 34 shingles of its own: similarities of 0.54 to 0.62
+        rows = [(i, [*menu, *range(10_000 + 100 * i, 10_025 + 100 * i + i % 10)]) for i in range(pages)]
+        sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>")
+        members = sets.select("doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("outside"))
+        return near_duplicates.rare_shingle_meetings(members, sets, 80).count()
+
+    assert meetings(400) == 0
+
+
+def test_rare_shingles_find_all_pairs_with_one_from_outside(spark):
+    rng = np.random.default_rng(3)
+    sets = [set(range(100))]
+    for _ in range(90):
+        kept = rng.random(100) > rng.uniform(0, 0.2)
+        sets.append({int(x) for x in np.flatnonzero(kept)} | {int(x) for x in rng.integers(100, 10**6, rng.integers(0, 20))})
+    sets += [{1}, {1, 2}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}]
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    members = table.select("doc_id", (F.col("doc_id") % 7).alias("component"), (F.col("doc_id") % 3 == 0).alias("outside"))
+    pairs = near_duplicates.confirmed(near_duplicates.rare_shingle_pairs(members, table, 80), table, 80)
+    expected = {
+        (a, b)
+        for a, x in enumerate(sets)
+        for b, y in enumerate(sets[:a])
+        if a % 7 != b % 7 and (a % 3 == 0 or b % 3 == 0) and 100 * len(x & y) >= 80 * len(x | y)
+    }
+    assert expected and {tuple(r) for r in pairs.collect()} == expected
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    docs = documents(spark, [varied(31), varied(31), varied(32)]).withColumn("row_number", F.lit("x")).withColumn("_row", F.lit("y"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.select("doc_id", "row_number", "_row").collect()) == [(0, "x", "y"), (2, "x", "y")]
+    with pytest.raises(ValueError, match="pieces"):
+        corpus_pipeline.encode(spark, docs.withColumn("pieces", F.lit(1)), "")
+
+
+def test_very_long_texts_are_searched_in_one_pass():
+    rng = np.random.default_rng(9)
+    protein = "\n".join("M" + "".join(rng.choice(list("ACDEFGHIKLMNPQRSTVWY"), 59)) for _ in range(50_000))
+    token = base64.urlsafe_b64encode(b'{"alg":"none"}').decode().rstrip("=") + ".e30.sig"  # made up for the test
+    started = time.monotonic()
+    assert {kind for kind, _, _ in secret_scan.find_spans(protein)} <= {"access"}  # a chain can hold AKIA by chance
+    assert secret_scan.find_spans("ey" * 1_500_000 + ".a.b") == []
+    # Starts of headers that never end.
+    assert secret_scan.find_spans("eyJhIjox" * 300_000 + "fQ.a.b") == []
+    assert secret_scan.find_spans("ey" * 500_000 + token) == [("token", 1_000_000, 1_000_000 + len(token))]
+    assert time.monotonic() - started < 60
+
+
 def test_one_of_each_group_stays_when_ids_repeat_or_are_null(spark):
     a, b, c = varied(21), varied(22), varied(23)
     rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (3, ""), (3, ""), (4, ""), (5, None)]
