@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import catalog, prepare, profile, quality, similar, versions
+from sparkrec.operators import catalog, merged_catalog, prepare, profile, quality, similar, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
 from sparkrec.storage import new_run_folder, read_in_file_order, read_table, write_and_reload
@@ -145,6 +145,21 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_items(read_table(spark, data_dir, "rating_events"), new_run_folder(spark, "similar_items"))
 
 
+def recommend_from_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unrated items for every user of the ratings dump, by similarity to those they like; stored for serving."""
+    run = new_run_folder(spark, "recommend_from_similar_items")
+    ratings = read_table(spark, data_dir, "rating_events")
+    lists = similar.similar_items(ratings, f"{run}/similar")
+    return write_and_reload(similar.recommend_from_lists(ratings, lists), f"{run}/lists")
+
+
+def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own catalog and the newest outside one, valid and with one row per product, stored in place of the last copy."""
+    run = new_run_folder(spark, "merge_catalogs")
+    merged = merged_catalog.merge_catalogs(_products(spark, data_dir), read_table(spark, data_dir, "api_snapshots"), f"{run}/work")
+    return write_and_reload(merged, f"{run}/catalog")
+
+
 def public_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows built from the ratings dump and its item list."""
     from sparkrec.operators import features as feat

@@ -396,3 +396,16 @@ SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC
        similar_item_id, similarity, common_users
 FROM scored QUALIFY rank <= 5
 """
+
+RECOMMEND_FROM_SIMILAR_ITEMS = f"""
+WITH lists AS ({SIMILAR_ITEMS}),
+scored AS (
+  SELECT l.user_id, s.similar_item_id AS item_id, sum(s.similarity) AS score, count(*) AS because_of
+  FROM (SELECT DISTINCT user_id, item_id FROM rating_events WHERE rating >= 4) l JOIN lists s USING (item_id)
+  GROUP BY ALL
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank, item_id, score, because_of
+FROM scored s
+WHERE NOT EXISTS (SELECT 1 FROM rating_events r WHERE r.user_id = s.user_id AND r.item_id = s.item_id AND r.rating IS NOT NULL)
+QUALIFY rank <= 5
+"""
