@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import catalog, merged_catalog, prepare, profile, quality, similar, versions
+from sparkrec.functions.values import valid_rating
+from sparkrec.operators import backtest, catalog, merged_catalog, prepare, profile, quality, similar, versions
 from sparkrec.plans import stages
 from sparkrec.sources import files, landing
 from sparkrec.storage import new_run_folder, read_in_file_order, read_table, write_and_reload
@@ -153,6 +154,13 @@ def recommend_from_similar_items(spark: SparkSession, data_dir: str) -> DataFram
     return write_and_reload(similar.recommend_from_lists(ratings, lists), f"{run}/lists")
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's recommendations would have done with earlier interactions only."""
+    events = prepare.coerce_types(prepare.drop_incomplete(_interactions(spark, data_dir)).select("user_id", "product_id", "rating", "event_timestamp"))
+    usable = events.filter(valid_rating("rating") & F.col("event_timestamp").isNotNull())
+    return backtest.monthly_backtest(usable, new_run_folder(spark, "monthly_backtest"))
+
+
 def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The own catalog and the newest outside one, valid and with one row per product, stored in place of the last copy."""
     run = new_run_folder(spark, "merge_catalogs")

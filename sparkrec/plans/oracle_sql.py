@@ -409,3 +409,41 @@ FROM scored s
 WHERE NOT EXISTS (SELECT 1 FROM rating_events r WHERE r.user_id = s.user_id AND r.item_id = s.item_id AND r.rating IS NOT NULL)
 QUALIFY rank <= 5
 """
+
+MONTHLY_BACKTEST = f"""
+WITH events AS (
+  SELECT user_id, product_id, {_num('rating')} AS rating, date_trunc('month', {_ts('event_timestamp')}) AS month
+  FROM interaction_log
+  WHERE {_present('user_id')} AND {_present('product_id')} AND {_present('rating')}
+),
+usable AS (SELECT * FROM events WHERE rating BETWEEN 1 AND 5 AND month IS NOT NULL),
+pairs AS (SELECT user_id, product_id, min(month) AS since FROM usable GROUP BY ALL),
+relevant AS (
+  SELECT DISTINCT u.user_id, u.month, u.product_id
+  FROM usable u JOIN pairs p ON p.user_id = u.user_id AND p.product_id = u.product_id AND p.since = u.month
+  WHERE u.rating >= 4 AND EXISTS (SELECT 1 FROM pairs q WHERE q.user_id = u.user_id AND q.since < u.month)
+),
+evaluated AS (SELECT user_id, month, count(*) AS n_relevant FROM relevant GROUP BY ALL),
+scores AS (
+  SELECT m.month, p.product_id, row_number() OVER (PARTITION BY m.month ORDER BY count(*) DESC, p.product_id) AS place
+  FROM (SELECT DISTINCT month FROM evaluated) m JOIN pairs p ON p.since < m.month
+  GROUP BY m.month, p.product_id
+),
+had AS (
+  SELECT e.user_id, e.month, count(*) AS n FROM evaluated e JOIN pairs p ON p.user_id = e.user_id AND p.since < e.month GROUP BY ALL
+),
+lists AS (
+  SELECT h.user_id, h.month, s.product_id, row_number() OVER (PARTITION BY h.user_id, h.month ORDER BY s.place) AS position
+  FROM had h JOIN scores s ON s.month = h.month AND s.place <= h.n + 5
+  WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = h.user_id AND p.product_id = s.product_id AND p.since < h.month)
+  QUALIFY position <= 5
+),
+hits AS (
+  SELECT user_id, month, count(*) AS hits, sum(1 / log2(position + 1)) AS gain
+  FROM lists JOIN relevant USING (user_id, month, product_id) GROUP BY ALL
+)
+SELECT CAST(month AS DATE) AS month, count(*) AS users, avg(coalesce(hits, 0) / 5) AS precision_at_5, avg(coalesce(hits, 0) / n_relevant) AS recall_at_5,
+       avg(coalesce(gain, 0) / list_sum(list_transform(range(1, least(n_relevant, 5) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg_at_5
+FROM evaluated LEFT JOIN hits USING (user_id, month)
+GROUP BY ALL
+"""

@@ -66,5 +66,6 @@ def oracle_queries() -> dict[str, str]:
         "feature_drift": q.FEATURE_DRIFT,
         "catalog_key_check": q.CATALOG_KEY_CHECK,
         "similar_items": q.SIMILAR_ITEMS,
+        "monthly_backtest": q.MONTHLY_BACKTEST,
         "recommend_from_similar_items": q.RECOMMEND_FROM_SIMILAR_ITEMS,
     }
