@@ -12,10 +12,10 @@ goes up by length:
 2. Neighbouring words that are all frequent, then triples of which both pairs are, are
    gathered by hash. Bit tables of fixed size tell tasks what is frequent; a bit that
    several phrases share lets more through, never less.
-3. The frequent runs become candidates. They are packed into double-array tries of
-   bounded size and broadcast, a few at a time. NumPy moves all text positions through a
-   trie together, word by word, and counts the states they end in; Spark adds the
-   counts of all tasks up.
+3. The frequent runs become candidates, which double-array tries of bounded size hold.
+   The runs of words in the texts go to the trie that holds what begins like them. NumPy
+   moves all runs through a trie together, word by word, and adds up how often each
+   state is passed. Larger texts need more tries, but no run meets more than one.
 
 Null texts are empty; a null language is ``und``. Words are 64-bit hashes of language
 and word until the end. Rows count as often as they are repeated; ids aren't used. No
@@ -24,7 +24,6 @@ frequent phrase gives no row.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.llm.corpus import prepare_session, read_corpus
-from sparkrec.llm.double_array import ABSENT, DoubleArray, build
+from sparkrec.llm.double_array import ABSENT, build
 from sparkrec.llm.words import FOLDED_BYTES, IS_SPACE, Texts, find_words, mix, text_pieces
 from sparkrec.storage import new_run_folder, write_and_reload
 
@@ -46,15 +45,12 @@ UNKNOWN = "und"
 
 # Bits of a table of frequent words or pairs (8 MB).
 TABLE_BITS = 26
-# Phrases in one trie, and tries that are broadcast together (about 6 MB each).
-TRIE_PHRASES = 350_000
-TRIES = 6
+# Phrases in one trie, on average.
+TRIE_PHRASES = 20_000
 # Texts are read in pieces of about this size.
 PIECE_BYTES = 1 << 18
 # Tasks add counts up in portions of this many rows before handing them over.
 HELD_ROWS = 500_000
-# Counted phrases are read back from a trie in portions of this many.
-READ_BACK = 100_000
 
 IS_BREAK = np.zeros(256, dtype=bool)
 IS_BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -157,89 +153,76 @@ def frequent_runs(docs: DataFrame, words: int, known: np.ndarray) -> DataFrame:
     return found.groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT).drop("n")
 
 
-def packed_tries(candidates: DataFrame, tries: int) -> DataFrame:
-    """The ``candidates`` (word keys ``w1`` to ``w3``, null after the last) spread over this many tries, each ``packed`` with the keys of its words."""
+def text_runs(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """Each run of three words whose pairs are all in ``known``, and the first two where only they are (``w3`` is null), with its uses ``n``.
 
-    def pack(table: pa.Table) -> pa.Table:
-        there = np.stack([table.column(name).is_valid().to_numpy() for name in WORDS], axis=1)
-        keys = np.stack([pc.fill_null(table.column(name), 0).to_numpy() for name in WORDS], axis=1)
-        vocabulary = np.unique(keys[there])
-        trie = build(np.where(there, np.searchsorted(vocabulary, keys), ABSENT), len(vocabulary))
-        return pa.table({"trie": table.column("trie")[:1], "packed": pa.array([pickle.dumps((vocabulary, trie))], pa.binary())})
-
-    spread = candidates.select(*WORDS, F.pmod(F.xxhash64(*WORDS), F.lit(tries)).cast("int").alias("trie"))
-    return spread.groupBy("trie").applyInArrow(pack, "trie int, packed binary")
-
-
-class Counter:
-    """Counts how often the phrases of one trie occur."""
-
-    def __init__(self, vocabulary: np.ndarray, trie: DoubleArray):
-        self.vocabulary, self.trie = vocabulary, trie
-        # One task never reads as many words as would pass 32 bits.
-        self.counts = np.zeros(len(trie.base), dtype=np.int32)
-        self.ended, self.held = [], 0
-
-    def add(self, keys: np.ndarray, follows: np.ndarray) -> None:
-        """Move all places of a text through the trie together, one word at a time."""
-        members = np.minimum(np.searchsorted(self.vocabulary, keys), len(self.vocabulary) - 1)
-        members = np.where(self.vocabulary[members] == keys, members, ABSENT)
-        at, states = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int32)
-        for _ in WORDS:
-            here, states = self.trie.step(states, members[at])
-            at = at[here]
-            self.ended.append(states)
-            self.held += len(states)
-            on = follows[at]
-            at, states = at[on] + 1, states[on]
-        if self.held > len(self.counts) // 2:
-            self.sum_up()
-
-    def sum_up(self) -> None:
-        self.counts += np.bincount(np.concatenate([np.zeros(0, np.int32), *self.ended]), minlength=len(self.counts)).astype(np.int32)
-        self.ended, self.held = [], 0
-
-    def found(self) -> Iterator[pa.RecordBatch]:
-        self.sum_up()
-        ended = np.flatnonzero((self.counts > 0) & self.trie.ends)
-        for at in range(0, len(ended), READ_BACK):
-            used = ended[at : at + READ_BACK]
-            phrases = self.trie.sequences(used, len(WORDS))
-            columns = {name: pa.array(self.vocabulary[phrases[:, i]], mask=phrases[:, i] == ABSENT) for i, name in enumerate(WORDS)}
-            yield from pa.table(columns | {"n": self.counts[used].astype(np.int64)}).to_batches()
-
-
-def count_phrases(docs: DataFrame, tries: list[tuple[np.ndarray, DoubleArray]]) -> DataFrame:
-    """Uses ``n`` of each phrase of the ``tries``, which come with the keys of their words."""
-    shared = docs.sparkSession.sparkContext.broadcast(tries)
+    Every place of the texts gives one run at most. Tasks add up their own, so a run may come once from each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = [Counter(*trie) for trie in shared.value]
-        for _, _, _, keys, follows in keyed_words(batches):
-            for counter in counters:
-                counter.add(keys, follows)
-        for counter in counters:
-            yield from counter.found()
+        def tables():
+            for _, _, _, keys, follows in keyed_words(batches):
+                pair = follows[:-1] & marked(known, keys[:-1] ^ (keys[1:].view(np.uint64) >> np.uint64(7)).view(np.int64))
+                at = np.flatnonzero(pair)
+                goes_on = np.append(pair, False)[at + 1]
+                third = pa.array(np.append(keys, 0)[at + 2], mask=~goes_on)
+                yield pa.table({"w1": keys[at], "w2": keys[at + 1], "w3": third, "n": np.ones(len(at), np.int64)})
+
+        return added_up(tables(), WORDS)
+
+    return docs.select("lang", "text").mapInArrow(run, ", ".join(f"{name} long" for name in [*WORDS, "n"]))
 
-    found = docs.select("lang", "text").mapInArrow(run, ", ".join(f"{name} long" for name in [*WORDS, "n"]))
-    return found.groupBy(*WORDS).agg(F.sum("n").alias("n"))
+
+def count_in_trie(candidates: pa.Table, runs: pa.Table) -> pa.Table:
+    """Move all ``runs`` through a trie of the ``candidates`` together, word by word, and add their uses up where they pass."""
+
+    def keyed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        there = np.stack([table.column(name).is_valid().to_numpy() for name in WORDS], axis=1)
+        return there, np.stack([pc.fill_null(table.column(name), 0).to_numpy() for name in WORDS], axis=1)
+
+    there, keys = keyed(candidates)
+    if not len(keys):
+        return pa.table({name: pa.array([], pa.int64()) for name in [*WORDS, "n"]})
+    vocabulary = np.unique(keys[there])
+    trie = build(np.where(there, np.searchsorted(vocabulary, keys), ABSENT), len(vocabulary))
+    there, keys = keyed(runs)
+    uses = runs.column("n").to_numpy()
+    counts = np.zeros(len(trie.base), dtype=np.int64)
+    at, states = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int32)
+    for i in range(len(WORDS)):
+        key = keys[at, i]
+        members = np.minimum(np.searchsorted(vocabulary, key), len(vocabulary) - 1)
+        here, states = trie.step(states, np.where(there[at, i] & (vocabulary[members] == key), members, ABSENT))
+        at = at[here]
+        # Exact, as no phrase has 2 ** 53 uses.
+        counts += np.bincount(states, weights=uses[at], minlength=len(counts)).astype(np.int64)
+    ended = np.flatnonzero((counts > 0) & trie.ends)
+    phrases = trie.sequences(ended, len(WORDS))
+    columns = {name: pa.array(vocabulary[phrases[:, i]], mask=phrases[:, i] == ABSENT) for i, name in enumerate(WORDS)}
+    return pa.table(columns | {"n": counts[ended]})
+
+
+def count_phrases(runs: DataFrame, candidates: DataFrame, tries: int) -> DataFrame:
+    """Uses ``n`` of each of the ``candidates`` (word keys ``w1`` to ``w3``, null after the last) in the ``runs`` of the texts.
+
+    The first two words say which trie holds a phrase, so a run goes to a single trie, however many there are.
+    """
+    trie = F.pmod(F.xxhash64("w1", "w2"), F.lit(tries)).alias("trie")
+    dealt = [rows.select(*columns, trie).groupBy("trie") for rows, columns in ((candidates, WORDS), (runs, [*WORDS, "n"]))]
+    return dealt[0].cogroup(dealt[1]).applyInArrow(count_in_trie, ", ".join(f"{name} long" for name in [*WORDS, "n"]))
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, work_path: str) -> DataFrame:
     """``words`` (an array of word keys) and uses ``n`` of every frequent run of up to three words."""
     pairs = write_and_reload(frequent_runs(docs, 2, bit_table(words, F.col("w1"))), f"{work_path}/pairs")
-    pair_key = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7))
-    triples = frequent_runs(docs, 3, bit_table(pairs, pair_key))
+    known = bit_table(pairs, F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7)))
+    triples = frequent_runs(docs, 3, known)
     every = write_and_reload(pairs.unionByName(triples, allowMissingColumns=True), f"{work_path}/candidates")
-    tries = -(-every.count() // TRIE_PHRASES)
-    packed = write_and_reload(packed_tries(every, max(tries, 1)), f"{work_path}/tries")
-    for first in range(0, tries, TRIES):
-        some = packed.filter(F.col("trie").between(first, first + TRIES - 1)).select("packed").toLocalIterator()
-        count_phrases(docs, [pickle.loads(r.packed) for r in some]).write.mode("append").parquet(f"{work_path}/counts")
     single = words.select(F.array("w1").alias("words"), "n")
+    tries = -(-every.count() // TRIE_PHRASES)
     if not tries:
         return single
-    counted = docs.sparkSession.read.parquet(f"{work_path}/counts")
+    counted = count_phrases(text_runs(docs, known), every, tries)
     return single.unionByName(counted.select(F.array_compact(F.array(*WORDS)).alias("words"), "n"))
 
 

@@ -144,3 +144,15 @@ def test_no_phrases(spark, work):
     docs = spark.createDataFrame([("one two three", "en")], "text string, lang string")
     assert phrases.collocations(docs, work + "a").count() == 0
     assert phrases.collocations(docs.filter("lang is null"), work + "b").count() == 0
+
+
+def test_more_tries_do_not_mean_more_passes_over_the_texts(spark, work, monkeypatch):
+    docs = spark.createDataFrame([("a b c d e f g h i j", "en")] * 12, "text string, lang string")
+    portions, read = phrases.keyed_words, []
+    for size in (1, 1000):
+        seen = spark.sparkContext.accumulator(0)
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", size)
+        monkeypatch.setattr(phrases, "keyed_words", lambda batches, seen=seen: (seen.add(1) or portion for portion in portions(batches)))
+        assert phrases.collocations(docs, f"{work}{size}").count() == 8
+        read.append(seen.value)
+    assert read[0] == read[1] > 0
