@@ -5,6 +5,7 @@ import io
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,13 @@ def test_literal_rows_equal_created_rows(spark):
     assert built.rdd.getNumPartitions() == 1
     empty = literal_rows(spark, [], schema)
     assert empty.schema == created.schema and empty.count() == 0
+
+
+def test_pages_pass_one_by_one(tmp_path):
+    """A task that fetches many pages holds one of them at a time."""
+    urls = []
+    for i in range(3):
+        (tmp_path / f"{i}.json").write_text(f"page {i}", encoding="utf-8")
+        urls.append((tmp_path / f"{i}.json").as_uri())
+    parts = list(rest._fetch_batches(iter([pd.DataFrame({"url": urls})]), 30, 1, (0,), False, None))
+    assert [part.to_dict("records") for part in parts] == [[{"url": url, "payload": f"page {i}"}] for i, url in enumerate(urls)]
