@@ -25,6 +25,8 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 # Records in one JSON file, which a reader takes in whole.
 JSON_RECORDS = 100_000
 LINES_PER_BATCH = 10_000
+# Rows in one text file that a reader can't split, as values may hold line breaks or the file is compressed.
+ROWS_PER_FILE = 500_000
 # Event times are landed in the layout that they are read back from.
 EVENT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
@@ -42,9 +44,11 @@ def read_interactions_csv(spark: SparkSession, path: str, columns: list[str] = I
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", encoding: str = "UTF-8") -> None:
+    """Write delimited files of at most ``ROWS_PER_FILE`` rows, so that no reader's task gets more than that."""
     (
         df.write.mode("overwrite")
         .options(header=str(header).lower(), sep=sep, encoding=encoding, quote='"', escape='"', **KEEP_SPACES, **EVENT_TIMES)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

@@ -175,3 +175,13 @@ def test_pages_pass_one_by_one(tmp_path):
         urls.append((tmp_path / f"{i}.json").as_uri())
     parts = list(rest._fetch_batches(iter([pd.DataFrame({"url": urls})]), 30, 1, (0,), False, None))
     assert [part.to_dict("records") for part in parts] == [[{"url": url, "payload": f"page {i}"}] for i, url in enumerate(urls)]
+
+
+def test_text_files_are_bounded(spark, tmp_path, monkeypatch):
+    """No reader can split these files, so a task would get a whole one however large it is."""
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    rows = spark.range(25).select(F.col("id").alias("row_seq"), F.lit("two\nlines").alias("user_id")).coalesce(1)
+    files.write_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 3
+    back = files.read_interactions_csv(spark, str(tmp_path / "csv"), ["user_id"])
+    assert sorted(map(tuple, back.collect())) == [(i, "two\nlines") for i in range(25)]
