@@ -28,11 +28,16 @@ def utc_date(ts: datetime) -> str:
 
 
 def sink_date_partitioned(df: DataFrame, root: str, source: str, ingested_at: datetime, fmt: str = "parquet") -> str:
-    """Write ``df`` under ``source`` and the UTC date of ``ingested_at``, replacing only that partition."""
+    """Write ``df`` under ``source`` and the UTC date of ``ingested_at``, replacing only that partition.
+
+    Text formats are compressed, in files of a bounded number of rows because no reader can split them.
+    """
     out = df.withColumn("source", F.lit(source)).withColumn("ingest_date", F.lit(utc_date(ingested_at)).cast("date"))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "ingest_date").format(fmt)
     if fmt == "csv":
         writer = writer.options(header="true", quote='"', escape='"', **files.KEEP_SPACES, **files.EVENT_TIMES)
+    if fmt in ("csv", "json"):
+        writer = writer.options(compression="gzip", maxRecordsPerFile=files.ROWS_PER_FILE)
     writer.save(root)
     return f"{root}/source={source}/ingest_date={utc_date(ingested_at)}"
 

@@ -185,3 +185,14 @@ def test_text_files_are_bounded(spark, tmp_path, monkeypatch):
     assert len(list((tmp_path / "csv").glob("part-*"))) == 3
     back = files.read_interactions_csv(spark, str(tmp_path / "csv"), ["user_id"])
     assert sorted(map(tuple, back.collect())) == [(i, "two\nlines") for i in range(25)]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_landed_text_is_compressed_in_bounded_files(spark, tmp_path, monkeypatch, fmt):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    rows = spark.range(25).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
+    folder = landing.sink_date_partitioned(rows, str(tmp_path), "ratings", dt.datetime(2026, 7, 17, tzinfo=dt.timezone.utc), fmt)
+    written = [path.name for path in (tmp_path / folder).glob("part-*")]
+    assert len(written) == 3 and all(name.endswith(".gz") for name in written)
+    back = landing.read_date_partitioned(spark, str(tmp_path), fmt, "id bigint, text string")
+    assert sorted(map(tuple, back.select("id", "text").collect())) == [(i, "two\nlines") for i in range(25)]
