@@ -40,6 +40,8 @@ REGISTRY_SCHEMA = (
 COMMIT_SCHEMA = "version string, path string, number bigint"
 # Parts that a copy is bucketed into by user.
 BUCKETS = 32
+# Hash values by which a lookup recognizes the pairs it may need, so at most this many are sent to the tasks.
+PAIR_HASHES = 1 << 22
 LOOKUP_VALUES = [
     "row_seq", "rating", "price_scaled", "popularity_scaled", "category_code",
     "user_activity_frequency", "user_avg_rating", "item_avg_rating", "item_popularity",
@@ -54,6 +56,14 @@ def bucket_of(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(BUCKETS)).cast("int")
 
 
+def in_buckets(features: DataFrame) -> DataFrame:
+    """The rows as a save stores them. Those of an earlier save come with their ``bucket`` and lie together already."""
+    rows = features.withColumn("bucket", bucket_of(F.col("user_id")))
+    if "bucket" not in features.columns:
+        rows = rows.repartition("bucket")
+    return rows.sortWithinPartitions("bucket", "user_id", "product_id")
+
+
 def version_name(saved_at: datetime) -> str:
     return "v" + saved_at.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S")
 
@@ -75,8 +85,7 @@ class FeatureStore:
     def _store(self, features: DataFrame, version: str, folder: str) -> str:
         """Write a save below ``folder`` and make it the current one of ``version`` ('' is the live table)."""
         path = f"{folder}/save={uuid.uuid4().hex}"
-        rows = features.withColumn("bucket", bucket_of(F.col("user_id"))).repartition("bucket").sortWithinPartitions("bucket", "user_id", "product_id")
-        rows.write.partitionBy("bucket").parquet(path)
+        in_buckets(features).write.option("compression", "zstd").partitionBy("bucket").parquet(path)
         literal_rows(self.spark, [(version, path, time.time_ns())], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
         return path
 
@@ -94,8 +103,12 @@ class FeatureStore:
         return self.read()
 
     def copy(self, features: DataFrame, version: str) -> str:
-        """Replace the copy of ``version`` without registering a save; returns its folder."""
-        return self._store(features.select("row_seq", *FEATURE_COLUMNS), version, self.version_path(version))
+        """Replace the copy of ``version`` without registering a save; returns its folder.
+
+        Rows from :meth:`live_rows` are copied without a shuffle.
+        """
+        columns = ["row_seq", *FEATURE_COLUMNS, *(["bucket"] if "bucket" in features.columns else [])]
+        return self._store(features.select(*columns), version, self.version_path(version))
 
     def seed_registry(self, registry: DataFrame) -> None:
         """Append existing registry rows (for example from another store) to this store's registry."""
@@ -212,6 +225,9 @@ def lookup_features(requests: DataFrame, registry: DataFrame, live: DataFrame, v
     saved = {p._key for p in places if p._key}
     versioned = asked(versioned.filter(F.col("version").isin(sorted(saved))), saved)
     rows = asked(live, {""}).select(F.lit("").alias("_key"), *cols).unionByName(versioned.select(F.col("version").alias("_key"), *cols))
+    # Most rows belong to pairs that nobody asked for. They are left out before the others are moved to their requests.
+    pair = F.pmod(F.xxhash64("user_id", "product_id"), F.lit(PAIR_HASHES)).alias("pair")
+    rows = rows.select("*", pair).join(F.broadcast(wanted.select(pair).distinct()), "pair", "left_semi").drop("pair")
     matches = wanted.join(rows, on=["_key", "user_id", "product_id"], how="inner")
     first = matches.groupBy("request_id").agg(F.min(F.struct(*LOOKUP_VALUES)).alias("f"))
     out = req.join(first, on="request_id", how="left")

@@ -77,3 +77,13 @@ def test_repeated_catalog_key_stops_the_run(spark):
     quality.require_unique_catalog_key(products)
     with pytest.raises(quality.DataQualityError, match="repeats 1 product"):
         quality.require_unique_catalog_key(products.unionByName(products.filter("product_id = '1'")))
+
+
+def test_copies_of_the_live_table_need_no_shuffle(spark, tmp_path):
+    store = versions.FeatureStore(spark, str(tmp_path / "store"))
+    store.write_live(_features(spark, [f"u{i}" for i in range(50)], 1.0))
+    assert "Exchange" not in versions.in_buckets(store.live_rows())._jdf.queryExecution().executedPlan().toString()
+    store.save(store.live_rows(), version="v1")
+    assert sorted(map(tuple, store.read("v1").select("row_seq", "user_id").collect())) == [(i, f"u{i}") for i in range(50)]
+    buckets = [rows.select("user_id", "bucket").collect() for rows in (store.live_rows(), store.versioned_rows())]
+    assert sorted(map(tuple, buckets[0])) == sorted(map(tuple, buckets[1]))
